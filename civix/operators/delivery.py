@@ -241,3 +241,16 @@ def reconcile_file(control: DataFrame, parsed: DataFrame, rejects: DataFrame,
         *[F.sum(F.when(F.col("side") == s, F.col("value"))).cast(dec).alias(s) for s in ("source", "file", "rejected")])
     return wide.select("measure", "source", "file", "rejected",
                        (F.col("source") == F.col("file") + F.col("rejected")).alias("balanced"))
+
+
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a delivered file as (line_no, csv_line), numbered in file order.
+
+    Lines are ordered by the byte offset of their split and their position in it.
+    """
+    raw = (spark.read.option("lineSep", "\n").text(path)
+           .select(F.regexp_replace("value", "^\\uFEFF", "").alias("csv_line"),
+                   F.input_file_block_start().alias("_block"),
+                   F.monotonically_increasing_id().alias("_pos")))
+    numbered = with_row_number(raw, ["_block", "_pos"], name="line_no")
+    return numbered.select(F.col("line_no").cast("long"), "csv_line")
