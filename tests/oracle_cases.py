@@ -23,4 +23,7 @@ CASES = {
     "dq_type_hazards": ("civix.plans.quality_jobs", "civix.operators"),
     "profile_sources": ("civix.plans.quality_jobs", "civix.operators"),
     "source_constraints": ("civix.plans.quality_jobs", "civix.sources"),
+    "delta_change_feed": ("civix.plans.incremental_jobs", "civix.operators"),
+    "delta_high_watermark": ("civix.plans.incremental_jobs", "civix.operators"),
+    "delta_lookback": ("civix.plans.incremental_jobs", "civix.operators"),
 }
