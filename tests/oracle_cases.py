@@ -26,4 +26,9 @@ CASES = {
     "delta_change_feed": ("civix.plans.incremental_jobs", "civix.operators"),
     "delta_high_watermark": ("civix.plans.incremental_jobs", "civix.operators"),
     "delta_lookback": ("civix.plans.incremental_jobs", "civix.operators"),
+    "risk_cohort": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_features": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_frailty_index": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_trends": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_label": ("civix.plans.risk_jobs", "civix.risk"),
 }
