@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civix.risk import features as fe
+from civix.risk import matching, reports
 from civix.sources.tables import read_table
 
 AS_OF = dt.date(2023, 1, 1)
@@ -43,3 +44,45 @@ def risk_trends(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) ->
 def risk_label(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Adverse event in the twelve months after the prediction date."""
     return _panel(spark, source_dir, [as_of]).select("person_id", "as_of", "label")
+
+
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_table(spark, source_dir, name)
+
+
+def risk_note_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Falls, confusion, not coping and carer strain mentioned in case notes."""
+    return reports.risk_note_flags(_table(spark, source_dir, "case_notes"), _table(spark, source_dir, "value_sets"))
+
+
+def risk_missingness(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Missing-data flag rates by deprivation decile."""
+    return reports.risk_missingness(_panel(spark, source_dir, [as_of]))
+
+
+def risk_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Implausible ages, negative stays, impossible care hours and likely duplicate people."""
+    return reports.risk_outliers(_table(spark, source_dir, "person"), _table(spark, source_dir, "history"),
+                                 _table(spark, source_dir, "address"))
+
+
+def risk_segments(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Class balance overall and by age band, deprivation decile and region."""
+    return reports.risk_segments(_panel(spark, source_dir, [as_of]))
+
+
+def risk_correlation(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Pairwise Pearson correlation of the numeric features."""
+    return reports.risk_correlation(_panel(spark, source_dir, [as_of]))
+
+
+def risk_person_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registration records linked to one resident by NINO, then by surname, DOB and postcode."""
+    return matching.risk_person_match(_table(spark, source_dir, "registrations"), _table(spark, source_dir, "person"),
+                                      _table(spark, source_dir, "address"))
+
+
+def resident_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identity clusters of person rows and registration records."""
+    return matching.resident_clusters(_table(spark, source_dir, "registrations"), _table(spark, source_dir, "person"),
+                                      _table(spark, source_dir, "address"))

@@ -31,4 +31,9 @@ CASES = {
     "risk_frailty_index": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_trends": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_label": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_note_flags": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_missingness": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_outliers": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_segments": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_person_match": ("civix.plans.risk_jobs", "civix.risk"),
 }
