@@ -76,3 +76,24 @@ def with_running_sums(df: DataFrame, order: Sequence[Column | str], sums: dict[s
         out = out.withColumn(k, F.col(f"{k}__off") + F.col(f"{k}__loc"))
     drop = [_PID, _POS] + [f"{k}__{s}" for k in exprs for s in ("val", "loc", "off")]
     return out.drop(*drop)
+
+
+def with_group_running_sums(df: DataFrame, group: str, order: Sequence[Column | str],
+                            sums: dict[str, Column | str], num_partitions: int | None = None) -> DataFrame:
+    """Running sums in ``order`` that restart at every value of ``group``.
+
+    Global running sums over (group, order) minus the totals of all earlier
+    groups. The group totals table has one row per group, so this suits a
+    modest number of groups (months, features) of any size each.
+    """
+    exprs = {k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()}
+    base = df.select("*", *[e.alias(f"{k}__g") for k, e in exprs.items()])
+    run = with_running_sums(base, [F.col(group), *order], {k: f"{k}__g" for k in exprs}, num_partitions)
+    totals = base.groupBy(group).agg(*[F.sum(f"{k}__g").alias(f"{k}__t") for k in exprs])
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    prior = totals.select(group, *[F.coalesce(F.sum(f"{k}__t").over(before), F.lit(0)).alias(f"{k}__p")
+                                   for k in exprs])
+    out = run.join(F.broadcast(prior), group)
+    for k in exprs:
+        out = out.withColumn(k, F.col(k) - F.col(f"{k}__p"))
+    return out.drop(*[f"{k}__{s}" for k in exprs for s in ("g", "p")])

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civix.functions.session import cut_lineage
 from civix.risk import features as fe
-from civix.risk import matching, reports
+from civix.risk import drift, matching, reports
 from civix.sources.tables import read_table
 
 AS_OF = dt.date(2023, 1, 1)
@@ -86,3 +87,30 @@ def resident_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Identity clusters of person rows and registration records."""
     return matching.resident_clusters(_table(spark, source_dir, "registrations"), _table(spark, source_dir, "person"),
                                       _table(spark, source_dir, "address"))
+
+
+BASELINE = dt.date(2022, 1, 1)
+
+
+def drift_psi(spark: SparkSession, source_dir: str, baseline: dt.date = BASELINE,
+              current: dt.date = AS_OF) -> DataFrame:
+    """Population stability index per feature between two prediction dates."""
+    panel = cut_lineage(_panel(spark, source_dir, [baseline, current]))
+    return drift.drift_psi(panel.where(F.col("as_of") == F.lit(baseline)), panel.where(F.col("as_of") == F.lit(current)))
+
+
+def drift_ks(spark: SparkSession, source_dir: str, baseline: dt.date = BASELINE,
+             current: dt.date = AS_OF) -> DataFrame:
+    """Kolmogorov-Smirnov distance per feature between two prediction dates."""
+    panel = cut_lineage(_panel(spark, source_dir, [baseline, current]))
+    return drift.drift_ks(panel.where(F.col("as_of") == F.lit(baseline)), panel.where(F.col("as_of") == F.lit(current)))
+
+
+def feature_quantiles_approx(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Approximate deciles of every numeric feature at the prediction date."""
+    return drift.feature_quantiles_approx(_panel(spark, source_dir, [as_of]))
+
+
+def history_coverage_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and approximate distinct people per source and month."""
+    return drift.history_coverage_approx(_table(spark, source_dir, "history"))
