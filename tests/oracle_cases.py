@@ -36,4 +36,6 @@ CASES = {
     "risk_outliers": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_segments": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_person_match": ("civix.plans.risk_jobs", "civix.risk"),
+    "incremental_extract_run": ("civix.plans.stream_jobs", "civix.streaming"),
+    "history_stream_ingest": ("civix.plans.stream_jobs", "civix.streaming"),
 }
