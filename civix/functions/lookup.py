@@ -1,19 +1,16 @@
-"""Broadcast of lookup tables behind a size check."""
+"""Joins with lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows above which a lookup is left to the planner (sort-merge or AQE) instead of broadcast.
-MAX_BROADCAST_ROWS = 200_000
 
+def small_lookup(df: DataFrame) -> DataFrame:
+    """A lookup table as the join side.
 
-def small_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count is one cheap action on a lookup table; a table that outgrows the
-    bound is joined the ordinary way instead of being shipped to every executor.
+    No broadcast hint is forced: the planner broadcasts the side only when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE
+    re-checks the real size at run time), and otherwise joins by sort-merge, so a
+    lookup that outgrows the bound still joins correctly.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df

@@ -109,9 +109,13 @@ def postcode_district(c: Column | str) -> Column:
     return F.when(F.length(k) > 3, k.substr(F.lit(1), F.length(k) - F.lit(3)))
 
 
+# White space as regular expressions define \s: space, tab, LF, vertical tab, form feed, CR.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def trim_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind (space, tab, CR, LF...)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, LF, VT, FF, CR)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def norm_kind(c: Column | str) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from civix.functions import text
 from civix.functions.lookup import small_lookup
+from civix.functions.session import cut_lineage
 
 KNOWN_KINDS = ("condition", "medication", "consultation", "admission", "ae_visit", "fall",
                "care_hours", "care_package", "assessment")
@@ -68,12 +69,19 @@ def cohort(person: DataFrame, as_of_dates: Sequence[dt.date], min_age: int = 65)
 
 
 def clean_events(history: DataFrame) -> DataFrame:
-    """History with repeated event_ids dropped, kind normalised and the month columns added.
+    """History with repeated events dropped, kind normalised and the month columns added.
 
+    Rows equal in event_id are copies, so dropping repeated whole rows drops
+    repeated event_ids. Rows are hash-partitioned on event_id first: copies are
+    rare, so a map-side partial aggregate would save nothing, and the hot person's
+    rows spread over all tasks.
     ``month``: first day of the event's month. ``avail``: the first month start
     after both event_ts and recorded_at, from which on the event is visible.
     """
-    h = history.dropDuplicates(["event_id"])
+    cols = [f.name for f in history.schema.fields if f.name in
+            ("event_id", "person_id", "event_ts", "recorded_at", "kind", "code", "value", "source")]
+    n = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    h = history.select(*cols).repartition(n, "event_id").dropDuplicates()
     seen = F.greatest(F.col("event_ts"), F.col("recorded_at")).cast("date")
     return h.select(
         "event_id", "person_id", "event_ts", "recorded_at", text.norm_kind("kind").alias("kind"), "code", "value",
@@ -129,31 +137,44 @@ def _delta_row(month: Column, **values: Column) -> Column:
 
 
 def _event_deltas(events: DataFrame) -> DataFrame:
-    """Window counts and labels: each event emits up to five signed delta rows."""
-    e, s = F.col("month"), F.greatest(F.col("avail"), F.add_months(F.col("month"), 1))
-    kind, code = F.col("kind"), F.col("code")
-
-    def i(c: Column) -> Column:
-        return F.when(c, 1).otherwise(0)
+    """Window counts and labels as signed delta rows.
 
-    in6, in12 = s <= F.add_months(e, 6), s <= F.add_months(e, 12)
-    adm, ae, fall = kind == "admission", kind == "ae_visit", kind == "fall"
-    cons, esc = kind == "consultation", (kind == "care_package") & code.isin(*ESCALATION_CODES)
-    lab = fall | ((kind == "admission") & (code == "EM")) | esc
+    Events are first counted per (person, month, visible-from month, kind class),
+    map-side, so a person with many events per month yields few cells; each cell
+    then emits up to five delta rows weighted by its count.
+    """
+    s = F.greatest(F.col("avail"), F.add_months(F.col("month"), 1))
+    kind, code = F.col("kind"), F.col("code")
+    esc = (kind == "care_package") & code.isin(*ESCALATION_CODES)
+    lab = (kind == "fall") | ((kind == "admission") & (code == "EM")) | esc
+    cls = (F.when(kind == "admission", "adm").when(kind == "ae_visit", "ae").when(kind == "fall", "fall")
+           .when(kind == "consultation", "cons").when(esc, "esc"))
     gp = F.col("source") == "gp"
+    cells = (events.select("person_id", "month", s.alias("start"), cls.alias("cls"),
+                           lab.alias("lab"), gp.alias("gp"))
+             .where(F.col("cls").isNotNull() | F.col("lab") | F.col("gp"))
+             .groupBy("person_id", "month", "start", "cls", "lab", "gp")
+             .agg(F.count(F.lit(1)).alias("n")))
+    e, start, n, c = F.col("month"), F.col("start"), F.col("n"), F.col("cls")
+    in6, in12 = start <= F.add_months(e, 6), start <= F.add_months(e, 12)
+
+    def w(cond: Column) -> Column:
+        return F.when(cond, n).otherwise(F.lit(0))
+
+    adm, ae, fall, cons, es = (c == "adm"), (c == "ae"), (c == "fall"), (c == "cons"), (c == "esc")
     m_e = _month_no(e)
     rows = F.array(
-        _delta_row(s, adm6=i(adm & in6), adm12=i(adm & in12), ae6=i(ae & in6), ae12=i(ae & in12),
-                   fall6=i(fall & in6), fall12=i(fall & in12), cons12=i(cons & in12),
-                   cons12_m=i(cons & in12) * m_e, esc6=i(esc & in6), gp_any=i(gp)),
-        _delta_row(F.add_months(e, 7), adm6=-i(adm & in6), ae6=-i(ae & in6), fall6=-i(fall & in6),
-                   esc6=-i(esc & in6)),
-        _delta_row(F.add_months(e, 13), adm12=-i(adm & in12), ae12=-i(ae & in12), fall12=-i(fall & in12),
-                   cons12=-i(cons & in12), cons12_m=-i(cons & in12) * m_e),
-        _delta_row(F.add_months(e, -(LABEL_HORIZON_MONTHS - 1)), label=i(lab)),
-        _delta_row(F.add_months(e, 1), label=-i(lab)),
+        _delta_row(start, adm6=w(adm & in6), adm12=w(adm & in12), ae6=w(ae & in6), ae12=w(ae & in12),
+                   fall6=w(fall & in6), fall12=w(fall & in12), cons12=w(cons & in12),
+                   cons12_m=w(cons & in12) * m_e, esc6=w(es & in6), gp_any=w(F.col("gp"))),
+        _delta_row(F.add_months(e, 7), adm6=-w(adm & in6), ae6=-w(ae & in6), fall6=-w(fall & in6),
+                   esc6=-w(es & in6)),
+        _delta_row(F.add_months(e, 13), adm12=-w(adm & in12), ae12=-w(ae & in12), fall12=-w(fall & in12),
+                   cons12=-w(cons & in12), cons12_m=-w(cons & in12) * m_e),
+        _delta_row(F.add_months(e, -(LABEL_HORIZON_MONTHS - 1)), label=w(F.col("lab"))),
+        _delta_row(F.add_months(e, 1), label=-w(F.col("lab"))),
     )
-    return events.select("person_id", F.explode(rows).alias("d")).select("person_id", "d.*")
+    return cells.select("person_id", F.explode(rows).alias("d")).select("person_id", "d.*")
 
 
 def _code_deltas(events: DataFrame, weights: DataFrame) -> DataFrame:
@@ -190,10 +211,13 @@ def _code_deltas(events: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _care_rows(events: DataFrame) -> DataFrame:
-    """Latest care hours: each care_hours event offered from the month it becomes visible."""
+    """Latest care hours: the latest care_hours event per person and month it becomes visible."""
     s = F.greatest(F.col("avail"), F.add_months(F.col("month"), 1))
-    d = _delta_row(s).withField("care", F.struct("event_ts", "event_id", "value"))
-    return events.where(F.col("kind") == "care_hours").select("person_id", d.alias("d")).select("person_id", "d.*")
+    latest = (events.where(F.col("kind") == "care_hours")
+              .groupBy("person_id", s.alias("start"))
+              .agg(F.max(F.struct("event_ts", "event_id", "value")).alias("care")))
+    d = _delta_row(F.col("start")).withField("care", F.col("care"))
+    return latest.select("person_id", d.alias("d")).select("person_id", "d.*")
 
 
 def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, areas: DataFrame,
@@ -203,7 +227,9 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
     as_of_dates = sorted(as_of_dates)
     last_needed = as_of_dates[-1] + dt.timedelta(days=31 * LABEL_HORIZON_MONTHS + 31)
     hist = history.where(F.col("event_ts") < F.lit(dt.datetime.combine(last_needed, dt.time())).cast("timestamp_ntz"))
-    events = clean_events(hist)
+    # Four branches read the cleaned events; materialise them once in the shared
+    # checkpoint folder instead of scanning and de-duplicating the history four times.
+    events = cut_lineage(clean_events(hist))
     weights = code_weights(value_sets)
     deltas = (_event_deltas(events).unionByName(_code_deltas(events, weights)).unionByName(_care_rows(events))
               .withColumn("age", F.lit(None).cast("int")))
