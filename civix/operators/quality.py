@@ -220,12 +220,14 @@ HLL_LG_K = 14
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Rows, nulls, approximate distinct values and longest text of every column, in one pass.
 
-    Distinct values use mergeable HLL sketches (exact while a column has few values).
+    Distinct values use mergeable HLL sketches (exact while a column has few values);
+    the empty string counts as a value.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        key = c if isinstance(f.dataType, (T.StringType, T.LongType, T.IntegerType)) else c.cast("string")
+        # Sketches skip empty strings; a fixed one-character prefix keeps '' a countable value.
+        key = c if isinstance(f.dataType, (T.LongType, T.IntegerType)) else F.concat(F.lit("v"), c.cast("string"))
         aggs += [F.count(F.when(c.isNull(), 1)).alias(f"{f.name}__null"),
                  F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).alias(f"{f.name}__distinct"),
                  (F.max(F.length(c)) if isinstance(f.dataType, T.StringType)
