@@ -9,6 +9,8 @@ run-log row. Every report is written under the run's output folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_all(jobs: dict[str, Callable[[], DataFrame]], threads: int = 4) -> dict[str, DataFrame]:
+    """Build and write several independent reports as concurrent Spark jobs; returns them read back."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {path: pool.submit(lambda p=path, f=make: _write(f(), p)) for path, make in jobs.items()}
+        return {path: fut.result() for path, fut in futures.items()}
+
+
 def run_extract(spark: SparkSession, source_dir: str, out_dir: str, cfg: spec.ExtractConfig,
                 run_id: str, log_dir: str) -> dict[str, object]:
     """Run every step of one monthly extract; returns the delivered file's path and the run-log row."""
@@ -53,23 +62,30 @@ def run_extract(spark: SparkSession, source_dir: str, out_dir: str, cfg: spec.Ex
     _write(load_report, f"{reports}/source_load")
     src = read_typed(spark, f"{out_dir}/typed")
 
-    _write(source_constraints(src), f"{reports}/source_constraints")
-    for issue, report in quality.profile_reports(src).items():
-        report.write.mode("overwrite").parquet(f"{reports}/profile/{issue.lower()}")
-    rejects = _write(extract.reject_rows(src.person, src.address, cfg.use_address_upn), f"{reports}/reject_rows")
-    totals = _write(extract.control_totals(src.person, src.arrears, src.dependents), f"{reports}/control_totals")
-
     extracted = extract.person_extract(src, cfg.use_address_upn, sort=False)
     lines = delivery.render_lines(extracted)
     delivery_dir = f"{out_dir}/delivery"
-    manifest = _write(delivery.write_extract(lines, delivery_dir, cfg.file_name()), f"{reports}/manifest")
     path = f"{delivery_dir}/{cfg.file_name()}"
 
-    structure = _write(delivery.validate_structure(spark, path), f"{reports}/validate_structure")
+    # Independent reports and the delivery file run as concurrent Spark jobs.
+    first = {f"{reports}/source_constraints": lambda: source_constraints(src),
+             f"{reports}/reject_rows": lambda: extract.reject_rows(src.person, src.address, cfg.use_address_upn),
+             f"{reports}/control_totals": lambda: extract.control_totals(src.person, src.arrears, src.dependents),
+             f"{reports}/manifest": lambda: delivery.write_extract(lines, delivery_dir, cfg.file_name())}
+    for issue, report in quality.profile_reports(src).items():
+        first[f"{reports}/profile/{issue.lower()}"] = (lambda r=report: r)
+    done = _write_all(first)
+    rejects, totals, manifest = (done[f"{reports}/reject_rows"], done[f"{reports}/control_totals"],
+                                 done[f"{reports}/manifest"])
+
     parsed = delivery.parse_file(spark, path)
-    fields = _write(delivery.validate_fields(parsed), f"{reports}/validate_fields")
-    recon = _write(delivery.reconcile_file(totals, parsed, rejects, src.person, src.arrears, src.dependents),
-                   f"{reports}/reconcile_file")
+    checks = _write_all({
+        f"{reports}/validate_structure": lambda: delivery.validate_structure(spark, path),
+        f"{reports}/validate_fields": lambda: delivery.validate_fields(parsed),
+        f"{reports}/reconcile_file": lambda: delivery.reconcile_file(totals, parsed, rejects, src.person,
+                                                                     src.arrears, src.dependents)})
+    structure, fields, recon = (checks[f"{reports}/validate_structure"], checks[f"{reports}/validate_fields"],
+                                checks[f"{reports}/reconcile_file"])
 
     # The run-log row is built from one-row results only.
     t = totals.first()
