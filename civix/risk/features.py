@@ -185,7 +185,7 @@ def _code_deltas(events: DataFrame, weights: DataFrame) -> DataFrame:
     islands (gaps and islands over at most one row per month), each giving +1 / -1.
     """
     s = F.greatest(F.col("avail"), F.add_months(F.col("month"), 1))
-    w = F.broadcast(weights)
+    w = weights  # a per-code lookup: the planner broadcasts it only under its size threshold
     cond = (events.where((F.col("kind") == "condition") & F.col("code").isNotNull())
             .groupBy("person_id", "code").agg(F.min(s).alias("first"))
             .join(w, "code", "left"))

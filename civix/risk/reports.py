@@ -26,6 +26,7 @@ def risk_note_flags(case_notes: DataFrame, value_sets: DataFrame) -> DataFrame:
              .where(F.col("set_name").isin(*[f"note_{c}" for c in NOTE_CONCEPTS]) & F.col("term").isNotNull())
              .select(F.regexp_replace(F.col("set_name"), "^note_", "").alias("concept"),
                      F.lower(F.regexp_replace("term", r"[ \t\r\n]+", " ")).alias("term")))
+    # The term lists are a fixed lookup (a few phrases per concept), collected to build one expression.
     concept_terms = terms.groupBy("concept").agg(F.collect_set("term").alias("terms")).collect()
     by_concept = {r["concept"]: r["terms"] for r in concept_terms}
     notes = case_notes.where(F.col("case_notes").isNotNull()).select(

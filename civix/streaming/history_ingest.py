@@ -61,6 +61,7 @@ class HistoryIngest:
              .parquet(self.quarantine_dir))
             valid = (rows.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS).dropDuplicates(["event_id"])
                      .withColumn("event_month", F.date_format("event_ts", "yyyy-MM")))
+            # At most one value per calendar month in the batch, bounded by the event time span.
             months = [r[0] for r in valid.select("event_month").distinct().collect()]
             earlier = self._earlier(spark, months, batch_id)
             if earlier is not None:
