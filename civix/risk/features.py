@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civix.functions import text
-from civix.functions.lookup import small_lookup
 from civix.functions.session import cut_lineage
 
 KNOWN_KINDS = ("condition", "medication", "consultation", "admission", "ae_visit", "fall",
@@ -92,7 +91,7 @@ def clean_events(history: DataFrame) -> DataFrame:
 
 def code_weights(value_sets: DataFrame) -> DataFrame:
     """Per code: whether it is a long-term condition or a frailty deficit, and its anticholinergic weight."""
-    vs = small_lookup(value_sets)
+    vs = value_sets
     return vs.groupBy("code").agg(
         F.max(F.col("set_name") == "long_term_condition").alias("is_ltc"),
         F.max(F.col("set_name") == "frailty_deficit").alias("is_deficit"),
@@ -111,7 +110,7 @@ def person_areas(address: DataFrame, areas: DataFrame) -> DataFrame:
     Ties on decile take the smallest region_code.
     """
     districts = address.select("person_id", text.postcode_district("postcode").alias("district"))
-    best = (districts.join(small_lookup(areas), "district")
+    best = (districts.join(areas, "district")
             .groupBy("person_id")
             .agg(F.min(F.struct("deprivation_decile", "region_code")).alias("b")))
     return best.select("person_id", F.col("b.deprivation_decile").alias("deprivation_decile"),

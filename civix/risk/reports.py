@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civix.functions import text
-from civix.functions.lookup import small_lookup
 from civix.risk.features import FEATURE_COLUMNS, age_at
 
 NOTE_CONCEPTS = ("falls", "confusion", "not_coping", "carer_strain")
@@ -22,7 +21,7 @@ def risk_note_flags(case_notes: DataFrame, value_sets: DataFrame) -> DataFrame:
     the lookup terms are normalised the same way. Each note is matched against
     the (small, broadcast) term list with ``contains``, then flags are OR-ed per person.
     """
-    terms = (small_lookup(value_sets)
+    terms = (value_sets
              .where(F.col("set_name").isin(*[f"note_{c}" for c in NOTE_CONCEPTS]) & F.col("term").isNotNull())
              .select(F.regexp_replace(F.col("set_name"), "^note_", "").alias("concept"),
                      F.lower(F.regexp_replace("term", r"[ \t\r\n]+", " ")).alias("term")))
