@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,12 +127,28 @@ def _month_no(d: Column) -> Column:
     return (F.year(d) * 12 + F.month(d) - 1).cast("long")
 
 
-def _delta_row(month: Column, **values: Column) -> Column:
+_CARE_KEY = "decimal(38,0)"
+
+
+def care_order_key(event_ts: Column, event_id: Column) -> Column:
+    """One decimal that orders events by event_ts, then event_id (any bigint).
+
+    Microseconds times 10^20 plus the id shifted to be positive: monotone in both,
+    and a fixed-width value, so the latest event is a plain hash-aggregated max_by.
+    """
+    micros = F.unix_micros(event_ts.cast("timestamp")).cast(_CARE_KEY)
+    return (micros * F.lit(Decimal(10 ** 20)).cast(_CARE_KEY)
+            + (event_id.cast(_CARE_KEY) + F.lit(Decimal(10 ** 19)).cast(_CARE_KEY))).cast(_CARE_KEY)
+
+
+def _delta_row(month: Column, care_key: Column | None = None, care_value: Column | None = None,
+               **values: Column) -> Column:
     fields = [month.alias("month")]
     for name in _DELTAS:
         v = values.get(name)
         fields.append((v if v is not None else F.lit(0)).cast("double" if name == "acb12" else "long").alias(name))
-    fields.append(F.lit(None).cast("struct<event_ts:timestamp_ntz,event_id:bigint,value:double>").alias("care"))
+    fields.append((care_key if care_key is not None else F.lit(None)).cast(_CARE_KEY).alias("care_key"))
+    fields.append((care_value if care_value is not None else F.lit(None)).cast("double").alias("care_value"))
     return F.struct(*fields)
 
 
@@ -212,10 +229,11 @@ def _code_deltas(events: DataFrame, weights: DataFrame) -> DataFrame:
 def _care_rows(events: DataFrame) -> DataFrame:
     """Latest care hours: the latest care_hours event per person and month it becomes visible."""
     s = F.greatest(F.col("avail"), F.add_months(F.col("month"), 1))
+    key = care_order_key(F.col("event_ts"), F.col("event_id"))
     latest = (events.where(F.col("kind") == "care_hours")
               .groupBy("person_id", s.alias("start"))
-              .agg(F.max(F.struct("event_ts", "event_id", "value")).alias("care")))
-    d = _delta_row(F.col("start")).withField("care", F.col("care"))
+              .agg(F.max(key).alias("k"), F.max_by("value", key).alias("v")))
+    d = _delta_row(F.col("start"), care_key=F.col("k"), care_value=F.col("v"))
     return latest.select("person_id", d.alias("d")).select("person_id", "d.*")
 
 
@@ -235,13 +253,14 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
     panel = cohort(person, as_of_dates, min_age)
     panel_rows = panel.select("person_id", F.col("as_of").alias("month"), *[
         F.lit(0).cast("double" if n == "acb12" else "long").alias(n) for n in _DELTAS],
-        F.lit(None).cast("struct<event_ts:timestamp_ntz,event_id:bigint,value:double>").alias("care"), "age")
+        F.lit(None).cast(_CARE_KEY).alias("care_key"), F.lit(None).cast("double").alias("care_value"), "age")
     monthly = (deltas.unionByName(panel_rows)
                .groupBy("person_id", "month")
-               .agg(*[F.sum(n).alias(n) for n in _DELTAS], F.max("care").alias("care"), F.max("age").alias("age")))
+               .agg(*[F.sum(n).alias(n) for n in _DELTAS], F.max("care_key").alias("care_key"),
+                    F.max_by("care_value", "care_key").alias("care_value"), F.max("age").alias("age")))
     upto = Window.partitionBy("person_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     running = monthly.select("person_id", "month", "age", *[F.sum(n).over(upto).alias(n) for n in _DELTAS],
-                             F.max("care").over(upto).alias("care"))
+                             F.max_by("care_value", "care_key").over(upto).alias("care_value"))
     at = running.where(F.col("age").isNotNull())
     n_def_set = n_frailty_deficits(value_sets)
     m = _month_no(F.col("month"))
@@ -253,7 +272,7 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
         F.col("adm6").alias("admissions_6m"), F.col("adm12").alias("admissions_12m"),
         F.col("ae6").alias("ae_visits_6m"), F.col("ae12").alias("ae_visits_12m"),
         F.col("fall6").alias("falls_6m"), F.col("fall12").alias("falls_12m"),
-        F.col("care.value").alias("care_hours_latest"),
+        F.col("care_value").alias("care_hours_latest"),
         F.col("n_def").alias("n_deficits"),
         F.when(n_def_set > 0, F.col("n_def") / n_def_set).otherwise(F.lit(0.0)).alias("frailty_index"),
         (F.col("cons12") / F.lit(12.0)).alias("consult_rate"),

@@ -259,3 +259,12 @@ def test_model_laws(spark, data_root):
         assert all(0 <= p <= 1 for p in probs) and probs == sorted(probs)
     iso_fit = models.calibrate(held, held.select("person_id", F.lit(AS_OF).alias("as_of"), "score"), "isotonic")
     assert iso_fit.agg(F.avg("probability")).first()[0] == pytest.approx(held.agg(F.avg("label")).first()[0])
+
+
+def test_care_order_key_sorts_like_time_then_id(spark):
+    rows = [(dt.datetime(1965, 3, 1, 12), 5), (dt.datetime(1965, 3, 1, 12), -7), (dt.datetime(2024, 1, 1), 2 ** 62),
+            (dt.datetime(2024, 1, 1), 3), (dt.datetime(2024, 1, 1, 0, 0, 0, 1), -(2 ** 62))]
+    df = spark.createDataFrame(rows, "event_ts timestamp_ntz, event_id bigint")
+    keyed = df.select("event_ts", "event_id", fe.care_order_key(F.col("event_ts"), F.col("event_id")).alias("k"))
+    got = [(r.event_ts, r.event_id) for r in keyed.orderBy("k").collect()]
+    assert got == sorted(rows)
