@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civix.functions.time import ntz
 from civix import spec
 from civix.operators.extract import person_extract_with_id
 from civix.sources.tables import SourceTables
@@ -54,10 +55,10 @@ def delta_high_watermark(changes: DataFrame, mark: dt.datetime) -> DataFrame:
     Late rows at or before the mark are missed by design of this method; see
     ``delta_lookback``. The filter reaches the Parquet scan.
     """
-    rows = changes.where(F.col("changed_at") > F.lit(mark).cast("timestamp_ntz"))
+    rows = changes.where(F.col("changed_at") > ntz(mark))
     # One scalar comes back to the driver; the rows themselves never do.
     next_mark = rows.agg(F.max("changed_at")).first()[0]
-    return rows.withColumn("next_mark", F.lit(next_mark).cast("timestamp_ntz"))
+    return rows.withColumn("next_mark", (ntz(next_mark) if next_mark is not None else F.lit(None).cast("timestamp_ntz")))
 
 
 def delta_lookback(changes: DataFrame, mark: dt.datetime, days: int = 7) -> DataFrame:
@@ -67,7 +68,7 @@ def delta_lookback(changes: DataFrame, mark: dt.datetime, days: int = 7) -> Data
     idempotent (``delta_upsert`` is).
     """
     start = mark - dt.timedelta(days=days)
-    return changes.where(F.col("changed_at") > F.lit(start).cast("timestamp_ntz"))
+    return changes.where(F.col("changed_at") > ntz(start))
 
 
 def row_hash(columns: list[str]) -> F.Column:

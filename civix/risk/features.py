@@ -28,6 +28,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civix.functions.time import ntz
 from civix.functions import text
 from civix.functions.session import cut_lineage
 
@@ -136,7 +137,9 @@ def care_order_key(event_ts: Column, event_id: Column) -> Column:
     Microseconds times 10^20 plus the id shifted to be positive: monotone in both,
     and a fixed-width value, so the latest event is a plain hash-aggregated max_by.
     """
-    micros = F.unix_micros(event_ts.cast("timestamp")).cast(_CARE_KEY)
+    # Wall-clock microseconds since 1970 without any time zone, so DST never reorders events.
+    epoch = ntz(dt.datetime(1970, 1, 1))
+    micros = F.timestamp_diff("MICROSECOND", epoch, event_ts).cast(_CARE_KEY)
     return (micros * F.lit(Decimal(10 ** 20)).cast(_CARE_KEY)
             + (event_id.cast(_CARE_KEY) + F.lit(Decimal(10 ** 19)).cast(_CARE_KEY))).cast(_CARE_KEY)
 
@@ -243,7 +246,7 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
     """One row per cohort person per prediction date with every feature and the label."""
     as_of_dates = sorted(as_of_dates)
     last_needed = as_of_dates[-1] + dt.timedelta(days=31 * LABEL_HORIZON_MONTHS + 31)
-    hist = history.where(F.col("event_ts") < F.lit(dt.datetime.combine(last_needed, dt.time())).cast("timestamp_ntz"))
+    hist = history.where(F.col("event_ts") < ntz(last_needed))
     # Four branches read the cleaned events; materialise them once in the shared
     # checkpoint folder instead of scanning and de-duplicating the history four times.
     events = cut_lineage(clean_events(hist))

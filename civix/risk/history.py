@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civix.functions.time import ntz
 from civix.functions import text
 from civix.risk.features import ESCALATION_CODES, KNOWN_KINDS, LABEL_HORIZON_MONTHS, cohort
 
@@ -53,7 +54,7 @@ def history_late_reprocess(history: DataFrame, person: DataFrame, as_of_dates: S
     """
     since = mark - dt.timedelta(days=lookback_days)
     kind = text.norm_kind("kind")
-    late = history.where((F.col("recorded_at") > F.lit(since).cast("timestamp_ntz")) & is_adverse(kind, F.col("code")))
+    late = history.where((F.col("recorded_at") > ntz(since)) & is_adverse(kind, F.col("code")))
     e = F.trunc(F.col("event_ts").cast("date"), "month")
     first, last = min(as_of_dates), max(as_of_dates)
     lo, hi = F.greatest(F.add_months(e, -(LABEL_HORIZON_MONTHS - 1)), F.lit(first)), F.least(e, F.lit(last))

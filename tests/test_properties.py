@@ -98,3 +98,18 @@ def test_money_rounds_half_away_from_zero(spark):
     assert str(t.total_arrears_source) == "3.00" and str(t.total_credit_source) == "-4.00"
     empty = extract.control_totals(src.person.limit(0), src.arrears.limit(0), src.dependents).first()
     assert empty.persons_in_source == 0 and empty.total_arrears_source is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from civix.plans import incremental_jobs, model_jobs, risk_jobs
+    d = os.path.join(data_root, "sf0.01")
+    jobs = [incremental_jobs.delta_high_watermark, incremental_jobs.delta_lookback,
+            model_jobs.history_late_reprocess, risk_jobs.risk_features]
+    base = [rows_of(j(spark, d)) for j in jobs]
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        other = [rows_of(j(spark, d)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
+    assert other == base

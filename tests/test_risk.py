@@ -263,8 +263,15 @@ def test_model_laws(spark, data_root):
 
 def test_care_order_key_sorts_like_time_then_id(spark):
     rows = [(dt.datetime(1965, 3, 1, 12), 5), (dt.datetime(1965, 3, 1, 12), -7), (dt.datetime(2024, 1, 1), 2 ** 62),
-            (dt.datetime(2024, 1, 1), 3), (dt.datetime(2024, 1, 1, 0, 0, 0, 1), -(2 ** 62))]
+            (dt.datetime(2024, 1, 1), 3), (dt.datetime(2024, 1, 1, 0, 0, 0, 1), -(2 ** 62)),
+            (dt.datetime(2024, 3, 10, 2, 30), 1), (dt.datetime(2024, 3, 10, 3, 10), 1)]
     df = spark.createDataFrame(rows, "event_ts timestamp_ntz, event_id bigint")
     keyed = df.select("event_ts", "event_id", fe.care_order_key(F.col("event_ts"), F.col("event_id")).alias("k"))
-    got = [(r.event_ts, r.event_id) for r in keyed.orderBy("k").collect()]
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a DST gap at 02:00-03:00 on 2024-03-10 must not change the order.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r.event_ts, r.event_id) for r in keyed.orderBy("k").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", tz)
     assert got == sorted(rows)
