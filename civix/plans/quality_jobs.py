@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civix import spec
 from civix.operators import extract, quality
 from civix.sources.constraints import source_constraints as _constraints
 from civix.sources.tables import read_sources, read_table
@@ -97,5 +96,3 @@ def source_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key, reference, NULL and length violations of the five raw tables."""
     return _constraints(read_sources(spark, source_dir))
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "spec"}]

@@ -36,6 +36,8 @@ CASES = {
     "risk_outliers": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_segments": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_person_match": ("civix.plans.risk_jobs", "civix.risk"),
+    "render_lines": ("civix.plans.delivery_jobs", "civix.operators"),
+    "render_file": ("civix.plans.delivery_jobs", "civix.operators"),
     "incremental_extract_run": ("civix.plans.stream_jobs", "civix.streaming"),
     "history_stream_ingest": ("civix.plans.stream_jobs", "civix.streaming"),
 }

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civix import spec
 from civix.functions.ordering import with_group_running_sums, with_row_number, with_running_sums
 from civix.risk import drift, matching, metrics, models, reports
 from civix.risk import features as fe
