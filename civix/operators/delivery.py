@@ -9,7 +9,7 @@ the way; no row is collected to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civix import spec
@@ -70,10 +70,10 @@ def write_extract(lines: DataFrame, out_dir: str, file_name: str, header: str =
     staging = f"{out_dir}/_staging_{file_name}"
     rows = _file_rows(lines, header)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = Observation("file_lines")
     (rows.repartitionByRange(n, *FILE_ORDER).sortWithinPartitions(*FILE_ORDER)
-     .observe(counted, F.count(F.lit(1)).alias("n"))
      .select("csv_line").write.mode("overwrite").option("lineSep", "\n").text(staging))
+    # Lines are counted from the staged parts, read in parallel, before they are joined.
+    n_lines = spark.read.option("lineSep", "\n").text(staging).count()
 
     jvm, conf, final_path, fs = _jvm_fs(spark, f"{out_dir}/{file_name}")
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
@@ -95,7 +95,6 @@ def write_extract(lines: DataFrame, out_dir: str, file_name: str, header: str =
     sha = "".join(f"{b & 0xFF:02x}" for b in digest.digest())
     n_bytes = fs.getFileStatus(final_path).getLen()
     fs.delete(staging_path, True)
-    n_lines = int(counted.get["n"])
     return spark.createDataFrame([(file_name, n_lines, n_bytes, sha)],
                                  "file_name string, n_lines bigint, n_bytes bigint, sha256 string")
 

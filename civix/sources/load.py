@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,8 @@ def load_sources(spark: SparkSession, source_dir: str, typed_dir: str) -> DataFr
 
     Money is rounded half away from zero to whole pounds; nothing else changes (no
     trimming, no key check, repeats kept). Each table is written with mode
-    overwrite, so a reload replaces earlier contents. Row counts and coerced-value
-    counts are observed while writing, in the same pass.
+    overwrite, so a reload replaces earlier contents. n_rows counts the rows
+    written; n_coerced counts the sent money values that rounding changed.
     Returns (table_name, n_rows, n_coerced).
     """
     rows = []
@@ -38,11 +38,11 @@ def load_sources(spark: SparkSession, source_dir: str, typed_dir: str) -> DataFr
                 cols.append(store_money(c).alias(c))
             else:
                 cols.append(F.col(c))
-        obs = Observation(f"load_{name}")
-        (raw.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.sum(coerced).alias("n_coerced"))
-         .select(*cols).write.mode("overwrite").parquet(f"{typed_dir.rstrip('/')}/{name}"))
-        m = obs.get
-        rows.append((name, int(m.get("n_rows") or 0), int(m.get("n_coerced") or 0)))
+        path = f"{typed_dir.rstrip('/')}/{name}"
+        raw.select(*cols).write.mode("overwrite").parquet(path)
+        n_rows = spark.read.parquet(path).count()
+        n_coerced = raw.agg(F.coalesce(F.sum(coerced), F.lit(0))).first()[0]
+        rows.append((name, int(n_rows), int(n_coerced)))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_coerced bigint")
 
 
