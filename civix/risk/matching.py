@@ -56,8 +56,8 @@ def resident_clusters(registrations: DataFrame, person: DataFrame, address: Data
 
     Members sharing a NINO are joined to the smallest member of that NINO (a star,
     never all pairs). Components are then found by iterated minimum-label
-    propagation over the undirected edges; every round is checkpointed to the
-    shared checkpoint folder, and rounds stop when no label changes.
+    propagation over the undirected edges with pointer jumping; every round is
+    checkpointed to the shared checkpoint folder, and rounds stop when no label changes.
     """
     persons = person.select(_label("person", F.col("person_id")).alias("node")).distinct()
     records = registrations.select(_label("record", F.col("record_id")).alias("node")).distinct()
@@ -81,7 +81,14 @@ def resident_clusters(registrations: DataFrame, person: DataFrame, address: Data
     while True:
         offered = both.join(labels, both["b"] == labels["node"]).select(both["a"].alias("node"), F.col("label"))
         best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        new_labels = cut_lineage(best)
+        # Pointer jumping: a node also takes its label's label. Labels always name a
+        # node of the same component, so this stays exact and long chains need only
+        # logarithmically many rounds.
+        best = cut_lineage(best)
+        targets = best.select(F.col("node").alias("y_node"), F.col("label").alias("y_label"))
+        hop = best.join(targets, F.col("label") == F.col("y_node"), "left")
+        jumped = hop.select("node", F.least(F.col("label"), F.coalesce(F.col("y_label"), F.col("label"))).alias("label"))
+        new_labels = cut_lineage(jumped)
         changed = (new_labels.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civix import spec
 from civix.functions.ordering import with_group_running_sums, with_row_number, with_running_sums
 from civix.risk import drift, matching, metrics, models, reports
 from civix.risk import features as fe
@@ -274,3 +275,22 @@ def test_care_order_key_sorts_like_time_then_id(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", tz)
     assert got == sorted(rows)
+
+
+def test_clusters_on_a_long_chain(spark):
+    # Made-up people and records: each record matches one person by NINO, and odd/even pairs of
+    # records share a second NINO, so components mix match edges and record-record NINO edges.
+    persons = [(i, f"Sn{i}", f"AB{i:06d}C", dt.datetime(1950, 1, 1)) for i in range(1, 21)]
+    person = spark.createDataFrame([(p, None, None, None, s, n, None, d) for p, s, n, d in persons], spec.PERSON_SCHEMA)
+    address = spark.createDataFrame([], "person_id bigint, line_1 string, line_2 string, line_3 string, line_4 string, postcode string, upn bigint")
+    recs = []
+    for i in range(1, 21):
+        recs.append((1000 + 2 * i, "gp", f"AB{i:06d}C", None, f"Sn{i}", None, None, "F", None, None, dt.datetime(2020, 1, 1)))
+        recs.append((1001 + 2 * i, "gp", f"CD{i:06d}A" if i % 2 else f"CD{i - 1:06d}A", None, "X", None, None, "F", None, None,
+                     dt.datetime(2020, 1, 1)))
+    registrations = spark.createDataFrame(recs, "record_id bigint, source_system string, nino string, first_name string, surname string, dob timestamp_ntz, postcode string, sex string, ethnicity string, lives_alone boolean, registered_at timestamp_ntz")
+    got = {(r.node_type, r.node_id): (r.cluster_id, r.cluster_size)
+           for r in matching.resident_clusters(registrations, person, address).collect()}
+    assert got[("person", 1)] == (1, 2) and got[("record", 1002)] == (1, 2)
+    assert got[("record", 1003)] == got[("record", 1005)]
+    assert got[("record", 1003)][1] == 2 and got[("record", 1003)][0] == 1003
