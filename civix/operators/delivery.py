@@ -16,8 +16,8 @@ from civix import spec
 from civix.functions.ordering import with_row_number
 
 # A field split: | outside double quotes.  The lookahead sees an even number of
-# quotes up to the end of the line.
-SPLIT_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# quotes up to the end of the line; possessive quantifiers keep it linear.
+SPLIT_OUTSIDE_QUOTES = r'\|(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def render_field(c: Column) -> Column:
