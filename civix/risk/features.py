@@ -155,7 +155,7 @@ def _delta_row(month: Column, care_key: Column | None = None, care_value: Column
     return F.struct(*fields)
 
 
-def _event_deltas(events: DataFrame) -> DataFrame:
+def _event_deltas(events: DataFrame, label_recorded_before: dt.date | None = None) -> DataFrame:
     """Window counts and labels as signed delta rows.
 
     Events are first counted per (person, month, visible-from month, kind class),
@@ -166,6 +166,9 @@ def _event_deltas(events: DataFrame) -> DataFrame:
     kind, code = F.col("kind"), F.col("code")
     esc = (kind == "care_package") & code.isin(*ESCALATION_CODES)
     lab = (kind == "fall") | ((kind == "admission") & (code == "EM")) | esc
+    if label_recorded_before is not None:
+        # Outcomes known by a cut-off only: an event recorded later does not label anything.
+        lab = lab & (F.col("recorded_at") < ntz(label_recorded_before))
     cls = (F.when(kind == "admission", "adm").when(kind == "ae_visit", "ae").when(kind == "fall", "fall")
            .when(kind == "consultation", "cons").when(esc, "esc"))
     gp = F.col("source") == "gp"
@@ -242,8 +245,12 @@ def _care_rows(events: DataFrame) -> DataFrame:
 
 def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, areas: DataFrame,
                   value_sets: DataFrame, as_of_dates: Sequence[dt.date], min_age: int = 65,
-                  data_end: dt.date = DATA_END) -> DataFrame:
-    """One row per cohort person per prediction date with every feature and the label."""
+                  data_end: dt.date = DATA_END, label_recorded_before: dt.date | None = None) -> DataFrame:
+    """One row per cohort person per prediction date with every feature and the label.
+
+    ``label_recorded_before`` restricts the outcome events to those recorded before
+    a date, so a model trained on the labels uses only data known by then.
+    """
     as_of_dates = sorted(as_of_dates)
     last_needed = as_of_dates[-1] + dt.timedelta(days=31 * LABEL_HORIZON_MONTHS + 31)
     hist = history.where(F.col("event_ts") < ntz(last_needed))
@@ -251,7 +258,7 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
     # checkpoint folder instead of scanning and de-duplicating the history four times.
     events = cut_lineage(clean_events(hist))
     weights = code_weights(value_sets)
-    deltas = (_event_deltas(events).unionByName(_code_deltas(events, weights)).unionByName(_care_rows(events))
+    deltas = (_event_deltas(events, label_recorded_before).unionByName(_code_deltas(events, weights)).unionByName(_care_rows(events))
               .withColumn("age", F.lit(None).cast("int")))
     panel = cohort(person, as_of_dates, min_age)
     panel_rows = panel.select("person_id", F.col("as_of").alias("month"), *[

@@ -294,3 +294,23 @@ def test_clusters_on_a_long_chain(spark):
     assert got[("person", 1)] == (1, 2) and got[("record", 1002)] == (1, 2)
     assert got[("record", 1003)] == got[("record", 1005)]
     assert got[("record", 1003)][1] == 2 and got[("record", 1003)][0] == 1003
+
+
+def test_label_cut_off_ignores_outcomes_recorded_later(spark, data_root):
+    t = _tables(spark, data_root)
+    cut = dt.date(2023, 6, 1)
+    dates = [dt.date(2022, 1, 1), dt.date(2022, 6, 1)]
+    full = fe.feature_panel(t["person"], t["history"], t["address"], t["areas"], t["value_sets"], dates)
+    known = fe.feature_panel(t["person"], t["history"], t["address"], t["areas"], t["value_sets"], dates,
+                             label_recorded_before=cut)
+    # Made-up outcome events recorded after the cut-off must not change the restricted labels.
+    late = (t["history"].where(F.col("kind") == "fall").limit(200)
+            .withColumn("event_id", F.col("event_id") + F.lit(10 ** 12))
+            .withColumn("event_ts", F.lit("2022-03-01 10:00:00").cast("timestamp_ntz"))
+            .withColumn("recorded_at", F.lit("2024-01-01 10:00:00").cast("timestamp_ntz")))
+    known_late = fe.feature_panel(t["person"], t["history"].unionByName(late), t["address"], t["areas"],
+                                  t["value_sets"], dates, label_recorded_before=cut)
+    key = ["person_id", "as_of", "label"]
+    assert sorted(map(tuple, known.select(*key).collect())) == sorted(map(tuple, known_late.select(*key).collect()))
+    f = {(r.person_id, r.as_of): r.label for r in full.select(*key).collect()}
+    assert all(r.label <= f[(r.person_id, r.as_of)] for r in known.select(*key).collect())
