@@ -36,6 +36,7 @@ CASES = {
     "risk_outliers": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_segments": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_person_match": ("civix.plans.risk_jobs", "civix.risk"),
+    "risk_correlation": ("civix.plans.risk_jobs", "civix.risk"),
     "history_late_reprocess": ("civix.plans.model_jobs", "civix.risk"),
     "dq_history_issues": ("civix.plans.model_jobs", "civix.risk"),
     "render_lines": ("civix.plans.delivery_jobs", "civix.operators"),
