@@ -38,6 +38,7 @@ CASES = {
     "risk_person_match": ("civix.plans.risk_jobs", "civix.risk"),
     "risk_correlation": ("civix.plans.risk_jobs", "civix.risk"),
     "feature_store_build": ("civix.plans.model_jobs", "civix.plans"),
+    "risk_temporal_split": ("civix.plans.model_jobs", "civix.plans"),
     "history_late_reprocess": ("civix.plans.model_jobs", "civix.risk"),
     "dq_history_issues": ("civix.plans.model_jobs", "civix.risk"),
     "render_lines": ("civix.plans.delivery_jobs", "civix.operators"),
