@@ -5,11 +5,12 @@ is taken block by block and only where it can matter:
 
 1. Rare columns first. With the shingles of every document in one order, rare ones first, two documents that are similar
    enough share one of each other's first few (the prefix), whose number follows from the set's size. Only prefixes are
-   joined, and their overlap counts and the sizes bound the whole overlap.
-2. The remaining pairs are counted over all columns.
+   joined, and pairs whose sizes and places leave no room for the overlap they need are discarded.
+2. The overlaps of the remaining pairs are counted over all columns.
 
 A large group of copies would still give the square of its size in pairs. So each document is first compared with one
-pivot per shared shingle, and only pairs that are not yet in one component go on. No link between components is missed.
+pivot per shared shingle, and only pairs that are not yet in one component go on; a small sketch of each set tells most of those apart that differ in too many shingles. No link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from civix.llm.shingles import shingle_set
 #: Counters of the shingle frequency sketch, as a power of two, and counters in one row of it.
 SKETCH_BITS, SKETCH_ROW = 20, 1 << 14
 
+#: Longs in the sketch that bounds how many shingles two sets differ in.
+SKETCH_LONGS = 8
+
 #: Pivots per shingle and size class that every document is compared with first.
 PIVOTS = 12
 
@@ -55,15 +59,24 @@ def _sketch(texts: DataFrame, width: int) -> np.ndarray:
     return np.minimum(sketch.ravel(), np.iinfo(np.int32).max).astype(np.int32)
 
 
+def odd_sketch(found: np.ndarray) -> np.ndarray:
+    """One bit for each of a few hundred hash classes: whether the set holds an odd number of its shingles.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    bits = np.bincount((found % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, set_key, n_shingles, prefix): a digest of each document's set, and its rarest shingles."""
+    """(doc_id, set_key, n_shingles, prefix, sketch): a digest of each document's set, its rarest shingles and its odd sketch."""
     frequency = docs.sparkSession.sparkContext.broadcast(_sketch(docs, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                keys, sizes, prefixes = [], [], []
+                keys, sizes, prefixes, sketches = [], [], [], []
                 for text in part.column(1):
                     found = shingle_set(text.as_py(), width)
                     least = -(-percent * len(found) // 100)  # a similar set shares at least so many
@@ -71,10 +84,12 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     keys.append(xxhash.xxh3_128_digest(found.tobytes()))
                     sizes.append(len(found))
                     prefixes.append(found[rare_first[:len(found) - least + 1]].view(np.int64))
-                yield pa.record_batch([part.column(0), pa.array(keys), pa.array(sizes), pa.array(prefixes, pa.list_(pa.int64()))],
-                                      names=["doc_id", "set_key", "n_shingles", "prefix"])
+                    sketches.append(odd_sketch(found))
+                lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, sketches)]
+                yield pa.record_batch([part.column(0), pa.array(keys), pa.array(sizes), *lists],
+                                      names=["doc_id", "set_key", "n_shingles", "prefix", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_key binary, n_shingles long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_key binary, n_shingles long, prefix array<long>, sketch array<long>")
 
 
 def _candidates(rows: DataFrame, percent: int, pivots: bool) -> DataFrame:
@@ -82,23 +97,22 @@ def _candidates(rows: DataFrame, percent: int, pivots: bool) -> DataFrame:
 
     ``rows`` is the incidence matrix of prefixes. With ``pivots``, each node meets only a few others per shingle.
     """
-    other = rows.select("shingle", F.col("node").alias("other"), F.col("n").alias("m"), F.col("at").alias("place"), F.col("component").alias("theirs"))
+    other = rows.select("shingle", F.col("node").alias("other"), F.col("n").alias("m"), F.col("at").alias("place"), F.col("component").alias("theirs"),
+                        *([] if pivots else [F.col("sketch").alias("their_sketch")]))
     if pivots:
         size_class = F.floor(F.log("m") / -np.log(percent / 100))
         chosen = [F.min_by(F.struct("other", "m", "place", "theirs"), F.xxhash64("other", F.lit(i))) for i in range(PIVOTS)]
         other = (other.groupBy("shingle", size_class.alias("class")).agg(F.array_distinct(F.array(*chosen)).alias("p"))
                  .select("shingle", F.inline("p")))
     apart = F.col("component") != F.col("theirs") if pivots else F.col("component") < F.col("theirs")
-    sizes = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    pairs = (rows.join(other, "shingle").where(apart & sizes).groupBy("node", "other", "n", "m")
-             .agg(F.count(F.lit(1)).alias("overlap"), F.min("at").alias("at"), F.min("place").alias("place")))
-    # The overlap a similar pair needs must fit behind its first common shingle.
+    near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    # The overlap that a similar pair of such sizes needs must fit behind its first common shingle.
     need = F.ceil(percent * (F.col("n") + F.col("m")) / F.lit(100 + percent))
-    possible = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("place")) >= need
+    near &= F.least(F.col("n") - F.col("at"), F.col("m") - F.col("place")) >= need
     if not pivots:
-        # All common shingles up to the end of one prefix are counted, so only that set's rest can add to them.
-        possible &= F.col("overlap") + F.ceil(percent * F.greatest("n", "m") / F.lit(100)) - 1 >= need
-    return pairs.where(possible).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("their_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+        near &= differing <= F.col("n") + F.col("m") - 2 * need
+    return rows.join(other, "shingle").where(apart & near).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -158,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = store(_signatures(docs, width, percent), "signatures")
     # Documents with one and the same set are one node, however many there are.
     nodes = store(signed.where("n_shingles > 0").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.count(F.lit(1)).alias("copies"))
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
     incidence = nodes.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = incidence.groupBy("shingle").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
@@ -170,7 +184,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     labels = components(store(links, "links")).withColumn("rows", F.lit(1))
     rows = match(rows, labels, ["node"], "left", "rows", HEAVY_SHARE + 1).withColumn("component", F.coalesce("component", "node"))
     apart = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = store(_candidates(rows.join(apart.select("shingle"), "shingle", "left_semi"), percent, pivots=False).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rows = store(rows.join(apart.select("shingle"), "shingle", "left_semi").join(broadcast_if_small(nodes.select("node", "sketch")), "node"), "open")
+    left = store(_candidates(rows, percent, pivots=False).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if left.limit(1).count():
         more = _similar(left, sets, docs, width, percent)
         known = labels.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
