@@ -29,10 +29,10 @@ class LanguageModel:
 
     languages: list[str]
     prior: np.ndarray
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: dict[str, tuple[float, ...]]
+    grams: dict[str, tuple[float, ...]]
 
-    def evidence(self, word: str) -> np.ndarray:
+    def evidence(self, word: str) -> tuple[float, ...]:
         """A known word's own score, else the mean score of its longest n-grams that are known."""
         if word in self.words:
             return self.words[word]
@@ -40,17 +40,17 @@ class LanguageModel:
         for n in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for g in (marked[i:i + n] for i in range(len(marked) - n + 1)) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(column) / len(known) for column in zip(*known, strict=True))
+        return (0.0,) * len(self.languages)
 
 
-def _log_frequencies(counts: dict[str, np.ndarray], least: int) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray], least: int) -> dict[str, tuple[float, ...]]:
     if not counts:
         return {}
     keys, table = list(counts), np.array(list(counts.values()), float)
     logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
     logs -= logs.mean(axis=1, keepdims=True)
-    return {keys[i]: logs[i] for i in np.flatnonzero(table.sum(axis=1) >= least)}
+    return {keys[i]: tuple(logs[i].tolist()) for i in np.flatnonzero(table.sum(axis=1) >= least)}
 
 
 def train_language_model(labelled: DataFrame, max_documents: int = 2_500) -> LanguageModel:
@@ -89,17 +89,21 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         width = len(m.languages)
         table = np.zeros((REMEMBERED_WORDS + 1, width + 1))  # the last column counts words that have letters
 
+        class Stems(dict):
+            def __missing__(self, word):
+                if len(self) >= REMEMBERED_WORDS:
+                    self.clear()
+                self[word] = found = (*m.evidence(word), 1.0)
+                return found
+
         class Rows(dict):
             def __missing__(self, token):
-                row = table[len(self)]
-                row[:] = 0
-                for word in _LETTERS.findall(token.lower()):
-                    row[:width] += m.evidence(word)
-                    row[width] += 1
+                found = [stems[word] for word in _LETTERS.findall(token.lower())]
                 self[token] = at = len(self)
+                table[at] = found[0] if len(found) == 1 else np.sum(found, axis=0) if found else 0
                 return at
 
-        rows = Rows()
+        stems, rows = Stems(), Rows()
         for batch in batches:
             best, scores = [], []
             for text in batch.column(1):
