@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words a task remembers the ids of.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 _SCHEMA = "doc_id long, part int, part_start long, n_tokens long, token_ids array<int>"
 
