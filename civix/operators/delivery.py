@@ -111,6 +111,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     first_pos = raw.where(F.col("_block") == 0).agg(F.min("_pos").alias("_first"))
     return (raw.join(F.broadcast(first_pos), F.col("_pos") == F.col("_first"), "left")
             .select(F.regexp_replace("line", "^\\uFEFF", "").alias("line"),
+                    F.is_valid_utf8("line").alias("is_utf8"),  # of the bytes as read: the replacement repairs them
                     F.col("_first").isNotNull().alias("is_first")))
 
 
@@ -156,7 +157,7 @@ def validate_structure(spark: SparkSession, path: str, header: str = spec.FILE_H
         F.count(F.when(F.col("is_first") & (F.col("line") != F.lit(header)), 1)).alias("header_bad"),
         F.sum(F.when(F.col("is_first"), 1).otherwise(0)).alias("has_first"),
         F.count(F.when(~F.col("is_first") & (F.size(fields) != len(spec.EXTRACT_COLUMNS)), 1)).alias("field_count"),
-        F.count(F.when(~F.is_valid_utf8("line"), 1)).alias("utf8"),
+        F.count(F.when(~F.col("is_utf8"), 1)).alias("utf8"),
         F.coalesce(F.sum(F.length("line") - F.length(F.replace("line", F.lit("\r"), F.lit("")))), F.lit(0)).alias("cr"),
         F.coalesce(F.sum(F.when(~F.col("is_first"), bad_quote)), F.lit(0)).alias("quoting"),
     )
@@ -175,7 +176,7 @@ def parse_file(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of a delivered file parsed into the twelve named text fields (quotes undone)."""
     lines = _read_lines(spark, path).where(~F.col("is_first"))
     parsed = lines.select(F.transform(split_fields(F.col("line")), unquote).alias("f"))
-    return parsed.select(*[F.col("f").getItem(i).alias(c) for i, c in enumerate(spec.EXTRACT_COLUMNS)])
+    return parsed.select(*[F.get("f", i).alias(c) for i, c in enumerate(spec.EXTRACT_COLUMNS)])
 
 
 MONEY_TEXT = r"^-?[0-9]+\.[0-9]{2}$"

@@ -118,8 +118,8 @@ def dq_note_hazards(case_notes: DataFrame) -> DataFrame:
 
 
 # One or two letters, a digit, an optional letter or digit, then the inward digit and two letters.
-POSTCODE_UNSPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}$"
-POSTCODE_SPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}$"
+POSTCODE_UNSPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}\z"
+POSTCODE_SPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}\z"
 
 
 def dq_postcode_format(address: DataFrame) -> DataFrame:

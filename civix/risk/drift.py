@@ -82,7 +82,7 @@ def drift_ks(base: DataFrame, curr: DataFrame, columns: tuple[str, ...] = FEATUR
     run = with_group_running_sums(both, "feature", ["value"], {"sb": "cb", "sc": "cc"})
     n = both.groupBy("feature").agg(F.sum("cb").alias("n_base"), F.sum("cc").alias("n_curr"))
     d = run.join(F.broadcast(n), "feature").select(
-        "feature", F.abs(F.col("sb") / F.col("n_base") - F.col("sc") / F.col("n_curr")).alias("d"))
+        "feature", F.abs(F.try_divide("sb", "n_base") - F.try_divide("sc", "n_curr")).alias("d"))
     ks = d.groupBy("feature").agg(F.max("d").alias("ks"))
     feats = base.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
     out = feats.join(n, "feature", "left").join(ks, "feature", "left")

@@ -250,8 +250,11 @@ def feature_panel(person: DataFrame, history: DataFrame, address: DataFrame, are
 
     ``label_recorded_before`` restricts the outcome events to those recorded before
     a date, so a model trained on the labels uses only data known by then.
+    Prediction dates must be the first of a month, since windows are kept in whole months.
     """
     as_of_dates = sorted(as_of_dates)
+    if any(d.day != 1 for d in as_of_dates):
+        raise ValueError("prediction dates must be the first day of a month")
     last_needed = as_of_dates[-1] + dt.timedelta(days=31 * LABEL_HORIZON_MONTHS + 31)
     hist = history.where(F.col("event_ts") < ntz(last_needed))
     # Four branches read the cleaned events; materialise them once in the shared

@@ -37,7 +37,9 @@ def risk_person_match(registrations: DataFrame, person: DataFrame, address: Data
     by_demo = _unique_candidates(demo, ["sn", "d", "pc"]).withColumnRenamed("person_id", "p_demo")
     rec = registrations.select(
         "record_id",
-        F.when(text.nino_is_valid(F.col("nino")), text.normalised_nino("nino")).alias("nino"),
+        # Records without a valid number get a key of their own, which matches nobody and spreads them over all tasks.
+        F.when(text.nino_is_valid(F.col("nino")), text.normalised_nino("nino"))
+        .otherwise(F.concat(F.lit("#"), F.col("record_id").cast("string"))).alias("nino"),
         F.upper(F.trim("surname")).alias("sn"), F.col("dob").cast("date").alias("d"),
         text.postcode_key("postcode").alias("pc"))
     linked = rec.join(by_nino, "nino", "left").join(by_demo, ["sn", "d", "pc"], "left")

@@ -41,9 +41,9 @@ def validate_batch(rows: DataFrame) -> None:
         raise BatchValidationError(f"batch failed validation: {r.asDict()}")
 
 
-def upsert_people(previous: DataFrame, people: DataFrame, rows: DataFrame) -> DataFrame:
-    """Previous snapshot minus the batch's people and keys, plus the batch rows."""
-    kept = (previous.join(people, "person_id", "left_anti")
+def upsert_people(previous: DataFrame, people: DataFrame, rows: DataFrame, period: dt.date) -> DataFrame:
+    """Previous snapshot minus the batch's keys and its people's rows of ``period``, plus the batch rows."""
+    kept = (previous.join(people.withColumn("period", F.lit(period)), ["person_id", "period"], "left_anti")
             .join(rows.select("upn", "period"), ["upn", "period"], "left_anti"))
     return kept.select(*TARGET_COLUMNS).unionByName(rows.select(*TARGET_COLUMNS))
 
@@ -73,7 +73,7 @@ class IncrementalExtract:
         snapshots.write_batch(quarantined.select(*TARGET_COLUMNS), f"{self.target_dir}/quarantine", batch_id,
                               prefix="batch-")
         previous = snapshots.latest_before(spark, f"{self.target_dir}/target", self.target_schema(spark), batch_id)
-        snapshots.write_batch(upsert_people(previous, people, good), f"{self.target_dir}/target", batch_id)
+        snapshots.write_batch(upsert_people(previous, people, good, self.period), f"{self.target_dir}/target", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The newest committed target snapshot."""

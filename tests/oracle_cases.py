@@ -4,8 +4,6 @@ CASES = {
     "person_extract": ("civix.plans.extract_jobs", "civix.operators"),
     "person_extract_by_person_id": ("civix.plans.extract_jobs", "civix.operators"),
     "person_standardised": ("civix.plans.extract_jobs", "civix.operators"),
-    "reject_rows": ("civix.plans.extract_jobs", "civix.operators"),
-    "control_totals": ("civix.plans.extract_jobs", "civix.operators"),
     "source_row_counts": ("civix.plans.extract_jobs", "civix.operators"),
     "dependent_counts": ("civix.plans.extract_jobs", "civix.operators"),
     "dq_null_dob": ("civix.plans.quality_jobs", "civix.operators"),

@@ -18,10 +18,10 @@ def _write(spark, src, cfg):
 
 
 def test_sample_file_is_byte_exact(spark):
-    cfg = spec.ExtractConfig(prefix="MyOrg", tag="DACSV3", period=dt.date(2026, 6, 9))
+    cfg = spec.ExtractConfig(prefix="MyOrg", tag="EXTRACTV3", period=dt.date(2026, 6, 9))
     path, manifest = _write(spark, sample_tables(spark), cfg)
     data = open(path, "rb").read()
-    assert os.path.basename(path) == "MyOrg_09062026_DACSV3.csv"
+    assert os.path.basename(path) == "MyOrg_09062026_EXTRACTV3.csv"
     assert hashlib.sha256(data).hexdigest() == GOLDEN_SHA256
     assert len(data) == GOLDEN_BYTES
     assert manifest["sha256"] == GOLDEN_SHA256 and manifest["n_bytes"] == GOLDEN_BYTES

@@ -10,7 +10,7 @@ from civix import spec
 from civix.operators import extract, incremental
 from civix.plans.extract_run import read_run_log, run_extract
 from civix.sources.tables import SourceTables, read_sources, read_table
-from conftest import rows_of
+from row_compare import rows_of
 
 
 def _src(spark, data_root):

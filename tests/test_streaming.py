@@ -11,7 +11,7 @@ from civix import spec
 from civix.sources.tables import read_sources, read_table
 from civix.streaming.history_ingest import HistoryIngest, run_history_ingest
 from civix.streaming.incremental_extract import IncrementalExtract, run_incremental_extract
-from conftest import rows_of
+from row_compare import rows_of
 
 PERIOD = dt.date(2024, 6, 30)
 
