@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civix import spec
 from civix.functions.ordering import with_group_running_sums, with_row_number, with_running_sums
+from civix.plans.model_jobs import monthly_split, score_month
 from civix.risk import drift, matching, metrics, models, reports
 from civix.risk import features as fe
 from civix.sources.tables import read_table
@@ -232,7 +233,7 @@ def test_model_laws(spark, data_root):
     dates = fe.month_starts(dt.date(2021, 1, 1), dt.date(2023, 6, 1))
     panel = _panel(t, dates)
     split = models.temporal_split(panel)
-    assert split.where((F.col("split") == "train") & (F.add_months("as_of", 12) > F.lit(models.TRAIN_END))).count() == 0
+    assert split.where((F.col("split") == "train") & (F.add_months("as_of", 12) > F.lit(models.TEST_START))).count() == 0
     train = split.where(F.col("split") == "train")
     res = models.fit_logistic(train)
     terms = models.logistic_terms(res)
@@ -314,3 +315,19 @@ def test_label_cut_off_ignores_outcomes_recorded_later(spark, data_root):
     assert sorted(map(tuple, known.select(*key).collect())) == sorted(map(tuple, known_late.select(*key).collect()))
     f = {(r.person_id, r.as_of): r.label for r in full.select(*key).collect()}
     assert all(r.label <= f[(r.person_id, r.as_of)] for r in known.select(*key).collect())
+
+
+def test_monthly_models_use_every_matured_outcome_and_load_again(spark, data_root, tmp_path):
+    t = _tables(spark, data_root)
+    score_date = dt.date(2023, 1, 1)
+    panel = _panel(t, fe.month_starts(dt.date(2021, 1, 1), score_date)).checkpoint()
+    split = monthly_split(panel, score_date)
+    months = {r.split: (r.first, r.last) for r in split.groupBy("split").agg(F.min("as_of").alias("first"), F.max("as_of").alias("last")).collect()}
+    assert months == {"train": (dt.date(2021, 1, 1), dt.date(2021, 7, 1)), "validation": (dt.date(2021, 8, 1), dt.date(2022, 1, 1))}
+    trained = models.train_models(split, str(tmp_path / "models"))
+    current = panel.where(F.col("as_of") == F.lit(score_date))
+    work = score_month(current, trained, score_date, n_high=5, n_medium=10).collect()
+    assert len(work) == current.count() and all(0 <= r.score <= 1 and len(r.reasons) == 3 for r in work)
+    assert [sum(r.band == b for r in work) for b in ("High", "Medium")] == [5, 10]
+    again = score_month(current, models.load_models(spark, str(tmp_path / "models")), score_date, n_high=5, n_medium=10)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, work))
