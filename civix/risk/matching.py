@@ -48,6 +48,17 @@ def risk_person_match(registrations: DataFrame, person: DataFrame, address: Data
     return linked.select("record_id", person_id.alias("person_id"), rule.alias("rule"))
 
 
+def known_ethnicity(matches: DataFrame, registrations: DataFrame) -> DataFrame:
+    """(person_id, ethnicity): the latest known ethnicity among the registrations linked to each person.
+
+    ``matches`` comes from ``risk_person_match``. Null and ``Z`` count as not known; people without a known one have no row.
+    """
+    known = registrations.where(F.col("ethnicity") != "Z").select("record_id", "registered_at", "ethnicity")
+    latest = F.max(F.struct("registered_at", "record_id", "ethnicity"))
+    return (matches.where(F.col("person_id").isNotNull()).select("record_id", "person_id").join(known, "record_id")
+            .groupBy("person_id").agg(latest.alias("latest")).select("person_id", "latest.ethnicity"))
+
+
 def _label(node_type: str, node_id) -> F.Column:
     # Persons sort before records, so a component's smallest label names its smallest person.
     return F.struct(F.lit(0 if node_type == "person" else 1).alias("t"), node_id.cast("long").alias("id"))

@@ -331,3 +331,14 @@ def test_monthly_models_use_every_matured_outcome_and_load_again(spark, data_roo
     assert [sum(r.band == b for r in work) for b in ("High", "Medium")] == [5, 10]
     again = score_month(current, models.load_models(spark, str(tmp_path / "models")), score_date, n_high=5, n_medium=10)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, work))
+
+
+def test_latest_known_ethnicity_of_linked_records(spark):
+    # Made-up registrations: person 1's latest is unknown, person 2's two latest share a time, person 3 has none known.
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    registrations = spark.createDataFrame(
+        [(1, "A", early), (2, "B", late), (3, "Z", dt.datetime(2022, 1, 1)), (4, "C", late), (5, "D", late), (6, None, late), (7, "E", late),
+         (8, "A", None)], "record_id long, ethnicity string, registered_at timestamp_ntz")
+    matches = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3), (7, None), (8, 4)], "record_id long, person_id long")
+    got = {r.person_id: r.ethnicity for r in matching.known_ethnicity(matches, registrations).collect()}
+    assert got == {1: "B", 2: "D", 4: "A"}
