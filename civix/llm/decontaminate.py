@@ -10,6 +10,9 @@ from civix.llm.shared import BROADCAST_ROWS, broadcast_if_small, store
 #: Rarest terms of a phrase whose posting lists are intersected before the phrase is compared in full.
 RAREST = 2
 
+#: In a near match one in so many words of a phrase may be missing, and as many others may stand between its words.
+WORDS_A_CHANGE = 5
+
 _BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -27,27 +30,22 @@ def benchmark_phrases(benchmark: DataFrame, window: int) -> DataFrame:
             .groupBy("terms").agg(F.collect_set("item").alias("items")).select(F.concat_ws(" ", "terms").alias("phrase"), "terms", "items"))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
+def _frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, postings): how often each of the terms stands in the texts; terms that never do have no row."""
+    vocabulary = store(terms.select("term").distinct(), "terms")
+    return (texts.select(F.explode("w").alias("term")).join(broadcast_if_small(vocabulary), "term", "left_semi")
+            .groupBy("term").agg(F.count(F.lit(1)).alias("postings")))
+
 
-    A word is hit when it lies inside any occurrence of a benchmark phrase (see ``benchmark_phrases``); n_items counts
-    the items with such phrases, and items_sha256 digests their sorted, comma-joined ids. Null texts have no words.
-    Items without an id hit words but are not counted. Repeated documents and items change nothing for the others.
-    Other columns are ignored.
+def _exact_places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(text_key, start, n, phrase, items): where phrases may stand, as their rarest terms do.
 
-    The posting lists of each phrase's rarest terms are shifted by the terms' offsets and intersected. What remains are
-    places where the phrase may start, and there it is compared word by word.
+    The posting lists of each phrase's rarest terms are shifted by the terms' offsets and intersected.
     """
-    phrases = store(benchmark_phrases(benchmark, window), "phrases")
     terms = phrases.select("phrase", F.size("terms").alias("n"), F.posexplode("terms").alias("offset", "term"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
-
-    vocabulary = store(terms.select("term").distinct(), "terms")
-    frequency = (texts.select(F.explode("w").alias("term")).join(broadcast_if_small(vocabulary), "term", "left_semi")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("postings")))
     by_rarity = Window.partitionBy("phrase").orderBy("postings", "offset")
     # A phrase with a term that no text holds can't occur, so only phrases with all their terms are looked up.
-    rarest = store(terms.join(frequency, "term").withColumn("known", F.count(F.lit(1)).over(Window.partitionBy("phrase")))
+    rarest = store(terms.join(_frequency(texts, terms), "term").withColumn("known", F.count(F.lit(1)).over(Window.partitionBy("phrase")))
                    .where("known = n").withColumn("rank", F.row_number().over(by_rarity)).where(F.col("rank") <= RAREST)
                    .select("term", "phrase", "offset", F.pow(F.lit(2), F.col("rank") - 1).cast("int").alias("bit"),
                            (F.pow(F.lit(2), F.least("n", F.lit(RAREST))) - 1).cast("int").alias("all_bits")), "rarest")
@@ -55,13 +53,84 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     places = (postings.join(broadcast_if_small(rarest), "term")
               .groupBy("text_key", (F.col("at") - F.col("offset")).alias("start"), "phrase", "all_bits").agg(F.bit_or("bit").alias("bits"))
               .where("bits = all_bits and start >= 0"))
-    places = store(places.join(broadcast_if_small(phrases.select("phrase", F.size("terms").alias("n"), "items")), "phrase")
-                   .groupBy("text_key").agg(F.collect_list(F.struct("start", "n", "phrase", "items")).alias("places"), F.count(F.lit(1)).alias("size")), "places")
+    return (places.join(broadcast_if_small(phrases.select("phrase", F.size("terms").alias("n"), "items")), "phrase")
+            .select("text_key", "start", "n", "phrase", "items"))
+
+
+def _near_places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(text_key, start, n, terms, need, items): stretches of n words, one of which may hold ``need`` terms of a phrase.
+
+    The stretches meant begin at ``start`` or at one of the n - 1 words after it. When at most m terms are missing, two
+    of the m + 2 rarest are there, so only stretches with two of them near each other are looked at.
+    """
+    distinct = F.array_distinct("terms")
+    missing = F.floor(F.size(distinct) / WORDS_A_CHANGE).cast("int")
+    phrases = store(phrases.select("phrase", distinct.alias("terms"), "items", missing.alias("missing"), (F.size(distinct) - missing).alias("need"),
+                                   (F.size("terms") + F.floor(F.size("terms") / WORDS_A_CHANGE)).cast("int").alias("n")), "near-phrases")
+    terms = phrases.select("phrase", "n", "missing", F.explode("terms").alias("term"))
+    by_rarity = Window.partitionBy("phrase").orderBy(F.coalesce("postings", F.lit(0)), "term")
+    rarest = store(terms.join(_frequency(texts, terms), "term", "left").withColumn("rank", F.row_number().over(by_rarity))
+                   .where(F.col("rank") <= F.col("missing") + 2)
+                   .withColumn("least", F.count(F.lit(1)).over(Window.partitionBy("phrase")) - F.col("missing"))
+                   .where("postings is not null").select("term", "phrase", "n", "least", F.expr("shiftleft(1L, rank - 1)").alias("bit")), "near-rarest")
+    block = F.floor(F.col("at") / F.col("n")).cast("int")
+    # A stretch that begins in one block of n words ends in the same or the next, so a term counts for its own and the one before.
+    places = (texts.select("text_key", F.posexplode("w").alias("at", "term")).join(broadcast_if_small(rarest), "term")
+              .select("text_key", "phrase", "least", "bit", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
+              .groupBy("text_key", "phrase", "block", "least").agg(F.bit_or("bit").alias("bits")).where(F.bit_count("bits") >= F.col("least")))
+    return (places.join(broadcast_if_small(phrases), "phrase")
+            .select("text_key", (F.col("block") * F.col("n")).alias("start"), "n", "terms", "need", "items"))
+
+
+def _exact_hits(places: Column) -> Column:
+    return F.filter(places, lambda p: F.concat_ws(" ", F.slice("w", p["start"] + 1, p["n"])) == p["phrase"])
+
+
+def _near_hits(places: Column) -> Column:
+    def first(p: Column) -> Column:
+        starts = F.sequence(p["start"], p["start"] + p["n"] - 1)
+        start = F.get(F.filter(starts, lambda s: F.array_contains(p["terms"], F.get("w", s))
+                               & (F.size(F.array_intersect(F.slice("w", s + 1, p["n"]), p["terms"])) >= p["need"])), F.lit(0))
+        return F.struct(start.alias("start"), p["n"].alias("n"), p["items"].alias("items"))
+
+    found = F.filter(F.transform(places, first), lambda p: p["start"].isNotNull())
+    return F.transform(found, lambda p: F.struct(p["start"].alias("start"), F.least(p["n"], F.size("w") - p["start"]).alias("n"), p["items"].alias("items")))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window: int, near: bool) -> DataFrame:
+    """(doc_id, n_words, hits): every document with the places (start, n, items) of benchmark phrases in it."""
+    phrases = store(benchmark_phrases(benchmark, window), "phrases")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
+    places = (_near_places if near else _exact_places)(texts, phrases)
+    places = store(places.groupBy("text_key").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"), F.count(F.lit(1)).alias("size")), "places")
     # A text has a row of its own here, so the size of this table is the number of its places.
     few = (places.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_ROWS
     found = texts.join(F.broadcast(places) if few else places, "text_key", "left")
-    hits = F.filter(F.coalesce("places", F.array()), lambda p: F.concat_ws(" ", F.slice("w", p["start"] + 1, p["n"])) == p["phrase"])
-    found = found.select("doc_id", F.size("w").cast("long").alias("n_words"), hits.alias("hits"))
+    hits = (_near_hits if near else _exact_hits)(F.coalesce("places", F.array()))
+    return found.select("doc_id", F.size("w").cast("long").alias("n_words"), hits.alias("hits"))
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: bool = False) -> DataFrame:
+    """One row per match: doc_id, item_id, start and n_words, the place in the document's words, counted from 0.
+
+    An exact match is an occurrence of a benchmark phrase (see ``benchmark_phrases``). With ``near``, a match is a
+    stretch that begins with a word of a phrase and holds its words in any order, though a fifth of them may be missing and as many others
+    may stand between: 8 of 10 different words within 12. Every exact match lies in a near one. Items without an id
+    have a null item_id.
+    """
+    found = _hits(docs, benchmark, window, near).select("doc_id", F.explode("hits").alias("hit"))
+    return found.select("doc_id", F.explode_outer("hit.items").alias("item_id"), F.col("hit.start").alias("start"), F.col("hit.n").alias("n_words")).distinct()
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: bool = False) -> DataFrame:
+    """One row per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
+
+    A word is hit when it lies inside any match (see ``benchmark_passages``, also for ``near``); n_items counts the
+    items with matches, and items_sha256 digests their sorted, comma-joined ids. Null texts have no words. Items
+    without an id hit words but are not counted. Repeated documents and items change nothing for the others. Other
+    columns are ignored.
+    """
+    found = _hits(docs, benchmark, window, near)
     positions = F.flatten(F.transform("hits", lambda p: F.sequence(p["start"], p["start"] + p["n"] - 1)))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda p: p["items"]))))
     return (found.select("doc_id", "n_words", F.size(F.array_distinct(positions)).cast("long").alias("n_hit"), items.alias("items"))

@@ -48,9 +48,9 @@ def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item."""
+    """Documents that repeat no passage of a benchmark item, not even with a few words changed."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _keep(docs, benchmark_matches(docs, benchmark), ~F.col("contaminated"))
+    return _keep(docs, benchmark_matches(docs, benchmark, near=True), ~F.col("contaminated"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

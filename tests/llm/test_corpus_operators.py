@@ -80,6 +80,22 @@ def test_benchmark_passages_are_hit_wherever_they_stand(spark, docs):
     assert not found[5].contaminated and found[5].n_words == 0 and found[10].n_words == 90_000
 
 
+def test_benchmark_passages_with_changed_words_are_near_matches(spark):
+    item = [f"term{i}" for i in range(30)]
+    changed = " ".join("new" if i % 9 == 4 else w for i, w in enumerate(item))
+    longer = " ".join(w + " new" * (i % 9 == 4) for i, w in enumerate(item))
+    # Made up for this test: a word changed or inserted in every nine, a plain copy, and the item's words far apart.
+    docs = spark.createDataFrame([(1, "x " * 40 + changed), (2, longer), (3, "y " + " ".join(item)), (4, " z z z ".join(item)), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    exact = decontaminate.benchmark_passages(docs, items)
+    assert collected(exact) == [(3, "7", start, 10) for start in sorted(range(1, 22), key=str)]
+    near = decontaminate.benchmark_passages(docs, items, near=True).collect()
+    assert {(r.doc_id, r.item_id) for r in near} == {(1, "7"), (2, "7"), (3, "7")}
+    assert all(40 <= r.start and r.start + r.n_words <= 70 for r in near if r.doc_id == 1)
+    assert {r.doc_id for r in decontaminate.benchmark_matches(docs, items, near=True).where("contaminated").collect()} == {1, 2, 3}
+    assert {r.doc_id for r in decontaminate.benchmark_matches(docs, items).where("contaminated").collect()} == {3}
+
+
 def test_packing_keeps_every_token_and_fits(docs):
     rows = packing.pack_documents(jobs.byte_lengths(docs), (64, 256)).collect()
     assert sum(r.piece_length for r in rows) == sum(len((t or "").encode()) + 1 for _, t in ROWS)
