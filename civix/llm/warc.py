@@ -86,11 +86,10 @@ class _Reader:
 
     def _more(self) -> bool:
         if self.unzip.eof:
-            if not self.unzip.unused_data:
-                return False
             rest, self.unzip = self.unzip.unused_data, zlib.decompressobj(31)
-            self.held += self.unzip.decompress(rest)
-            return True
+            if rest:
+                self.held += self.unzip.decompress(rest)
+                return True
         if self.at >= len(self.data):
             return False
         self.held += self.unzip.decompress(self.data[self.at:self.at + (1 << 18)])

@@ -1,6 +1,7 @@
 """The corpus operators against brute force, round trips and held-out labels, on small tables with odd rows."""
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -128,6 +129,22 @@ def test_archives_round_trip(spark):
     assert found[1].request.target_uri == "http://a.org/x?y"
 
 
+def _archived(kind, own, block, *links):
+    head = [f"WARC-Type: {kind}", f"WARC-Record-ID: {own}", *(f"WARC-Concurrent-To: {i}" for i in links), f"Content-Length: {len(block)}"]
+    return "\r\n".join(["WARC/1.1", *head, "", block, "", ""]).encode()
+
+
+def test_archives_are_read_past_a_member_that_ends_with_a_chunk():
+    def member(n):
+        return gzip.compress(_archived("metadata", "a", "x" * n), compresslevel=0)
+
+    chunk = n = 1 << 18
+    while len(member(n)) != chunk:
+        n += chunk - len(member(n))
+    data = member(n) + gzip.compress(_archived("metadata", "b", "page-id: 2"))
+    assert [r["record_id"] for r in warc.parse_records(data, ("metadata",), False)] == ["a", "b"]
+
+
 def test_longest_rule_wins_and_all_urls_get_a_verdict(spark):
     urls = [(1, "http://X.net/a"), (2, "http://m.example.net/en/1"), (3, "http://xexample.net"), (4, None), (5, "nothing"), (6, "https://q.org/fr/?a=1&b=2")]
     df = spark.createDataFrame([(i, u, "clash") for i, u in urls], "page_id long, url string, suffix string")
