@@ -20,7 +20,7 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Captures in one archive file at most.
 CAPTURES_A_FILE = 50_000
 
-RECORD = ("record_id string, record_type string, concurrent_to string, target_uri string, payload_digest string, "
+RECORD = ("record_id string, record_type string, concurrent_to array<string>, target_uri string, payload_digest string, "
           "payload_bytes long, fields map<string,string>, payload binary")
 
 
@@ -112,16 +112,17 @@ class _Reader:
         return self.take(end + 4)
 
 
-def _named(lines: bytes) -> dict[str, str]:
+def _fields(lines: bytes) -> list[tuple[str, str]]:
     pairs = (line.partition(":") for line in lines.decode("utf-8", "replace").split(_LINE))
-    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+    return [(name.strip().lower(), value.strip()) for name, colon, value in pairs if colon]
 
 
 def parse_records(data: bytes, types: tuple[str, ...], with_payload: bool) -> Iterator[dict]:
     """The records of the named types in one gzip archive. Raises ValueError on a record cut short."""
     reader = _Reader(data)
     while head := reader.head():
-        named = _named(head)
+        fields = _fields(head)
+        named = dict(fields)
         size = int(named["content-length"])
         block = reader.take(size)
         if len(block) < size:
@@ -130,13 +131,13 @@ def parse_records(data: bytes, types: tuple[str, ...], with_payload: bool) -> It
         kind = named["warc-type"]
         if kind not in types:
             continue
-        row = {"record_id": named["warc-record-id"], "record_type": kind, "concurrent_to": named.get("warc-concurrent-to"),
+        row = {"record_id": named["warc-record-id"], "record_type": kind, "concurrent_to": [v for k, v in fields if k == "warc-concurrent-to"],
                "target_uri": named.get("warc-target-uri"), "payload_digest": None, "payload_bytes": None, "fields": [], "payload": None}
         if kind == "metadata":
-            row["fields"] = list(_named(block).items())
+            row["fields"] = list(dict(_fields(block)).items())
         else:
             http, _, payload = block.partition(b"\r\n\r\n")
-            row["fields"] = list(_named(http).items())
+            row["fields"] = list(dict(_fields(http)).items())
             if kind == "response":
                 row |= {"payload_bytes": len(payload), "payload": payload if with_payload else None,
                         "payload_digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
@@ -148,7 +149,7 @@ def parse_records(data: bytes, types: tuple[str, ...], with_payload: bool) -> It
 
 def read_records(spark: SparkSession, path: str, types: tuple[str, ...], with_payload: bool = True) -> DataFrame:
     """Records of the named types from the archives in ``path``. A response's size and digest are taken from its payload."""
-    kind = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.string()), ("target_uri", pa.string()),
+    kind = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("target_uri", pa.string()),
                       ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +171,18 @@ def read_records(spark: SparkSession, path: str, types: tuple[str, ...], with_pa
 def assemble_captures(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One nested row per capture: page_id, request, response and metadata, joined through their concurrent-to identifiers.
 
-    ``response`` is a response or revisit record. A capture without request or metadata keeps its row, with nulls there.
+    ``response`` is a response or revisit record. It may name its request and metadata, or they may name it. A capture
+    without request or metadata keeps its row, with nulls there.
     """
-    answers = read_records(spark, path, ("response", "revisit"), with_payload).select(F.col("record_id").alias("capture"), F.struct("*").alias("response"))
-    asked = read_records(spark, path, ("request",), False).select(F.col("concurrent_to").alias("capture"), F.struct("record_id", "target_uri", "fields").alias("request"))
-    noted = read_records(spark, path, ("metadata",), False).select(F.col("concurrent_to").alias("capture"), F.struct("record_id", "fields").alias("metadata"))
-    return (answers.join(asked, "capture", "left").join(noted, "capture", "left")
+    answer = F.col("record_type").isin("response", "revisit")
+    records = store(read_records(spark, path, ("response", "revisit", "request", "metadata"), False), "records")
+    answers = read_records(spark, path, ("response", "revisit")) if with_payload else records.where(answer)
+    parts = records.where(~answer).select("record_id", "record_type", "concurrent_to", "target_uri", "fields")
+    named = records.where(answer).select(F.col("record_id").alias("capture"), F.explode(F.array_distinct("concurrent_to")).alias("record_id"))
+    linked = (parts.withColumn("capture", F.explode(F.array_distinct("concurrent_to")))
+              .unionByName(parts.join(named, "record_id").where(~F.array_contains("concurrent_to", F.col("capture")))))
+    asked = linked.where("record_type = 'request'").select("capture", F.struct("record_id", "target_uri", "fields").alias("request"))
+    noted = linked.where("record_type = 'metadata'").select("capture", F.struct("record_id", "fields").alias("metadata"))
+    return (answers.select(F.col("record_id").alias("capture"), F.struct("*").alias("response"))
+            .join(asked, "capture", "left").join(noted, "capture", "left")
             .select(F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "request", "response", "metadata"))

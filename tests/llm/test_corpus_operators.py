@@ -145,6 +145,19 @@ def test_archives_are_read_past_a_member_that_ends_with_a_chunk():
     assert [r["record_id"] for r in warc.parse_records(data, ("metadata",), False)] == ["a", "b"]
 
 
+def test_captures_are_joined_over_links_in_either_direction(spark):
+    # Made up for this test: a response that names both others, a request that names two records, and both naming each other.
+    records = [("response", "r1", "\r\n\r\none", "q1", "m1"), ("request", "q1", ""), ("metadata", "m1", "page-id: 1"),
+               ("response", "r2", "\r\n\r\ntwo"), ("request", "q2", "", "r2", "m2"), ("metadata", "m2", "page-id: 2", "r2", "q2"),
+               ("response", "r3", "\r\n\r\nthree", "q3", "m3"), ("request", "q3", "", "r3"), ("metadata", "m3", "page-id: 3", "r3")]
+    folder = tempfile.mkdtemp(prefix="civix-warc-")
+    with open(os.path.join(folder, "a.warc.gz"), "wb") as f:
+        f.writelines(gzip.compress(_archived(*r)) for r in records)
+    for with_payload in (True, False):
+        found = warc.assemble_captures(spark, folder, with_payload).select("page_id", "response.record_id", "request.record_id", "metadata.record_id")
+        assert collected(found) == [(i, f"r{i}", f"q{i}", f"m{i}") for i in (1, 2, 3)]
+
+
 def test_longest_rule_wins_and_all_urls_get_a_verdict(spark):
     urls = [(1, "http://X.net/a"), (2, "http://m.example.net/en/1"), (3, "http://xexample.net"), (4, None), (5, "nothing"), (6, "https://q.org/fr/?a=1&b=2")]
     df = spark.createDataFrame([(i, u, "clash") for i, u in urls], "page_id long, url string, suffix string")
