@@ -54,12 +54,12 @@ def _log_frequencies(counts: dict[str, np.ndarray], least: int) -> dict[str, tup
 
 
 def train_language_model(labelled: DataFrame, max_documents: int = 2_500) -> LanguageModel:
-    """Learn from the columns text and lang of at most about ``max_documents`` labelled documents.
+    """Learn from the columns text and lang of at most about ``max_documents`` different labelled texts.
 
     That bound keeps the model's word table small enough to send to every task. Rows without text or lang are skipped.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = bounded_sample(labelled, F.col("text"), max_documents)
+    sample = bounded_sample(labelled, ["text", "lang"], max_documents)
     counted = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
                .groupBy("lang", "word").count().toPandas())
     documents = sorted((r.lang, r["count"]) for r in sample.groupBy("lang").count().collect())

@@ -110,11 +110,11 @@ def fit_line_model(features: np.ndarray, lines: np.ndarray, good: np.ndarray, st
 
 
 def train_quality_model(labelled: DataFrame, max_documents: int = 4_000) -> LineModel:
-    """Learn from the columns text and quality (1 good, 0 bad) of at most about ``max_documents`` labelled documents.
+    """Learn from the columns text and quality (1 good, 0 bad) of at most about ``max_documents`` different labelled texts.
 
     Only line features of that bounded sample reach Spark's driver. Without labels every document scores 0.5.
     """
-    sample = bounded_sample(labelled.where(F.col("quality").isNotNull()), F.col("text"), max_documents)
+    sample = bounded_sample(labelled.where(F.col("quality").isNotNull()), ["text", "quality"], max_documents)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -49,7 +49,19 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
-    """About ``rows`` rows at most, chosen evenly by a hash of ``key``; the same rows on every run."""
-    n = df.count()
-    return df if n <= rows else df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < rows * 1_000_000 // n)
+def bounded_sample(df: DataFrame, key: list[str], rows: int) -> DataFrame:
+    """One row for each different ``key`` of a sample, the same on every run.
+
+    About ``rows`` values at most of the key's first column are drawn evenly by their hash, however often they are
+    repeated. Only that column decides, so Spark can draw before it joins or shuffles long texts.
+    """
+    drawn = F.xxhash64(key[0], F.lit("sample"))
+    share, sample = rows / max(rows, df.count()), df
+    while share < 1:
+        sample = df.where(drawn < F.lit(int(share * 2 ** 64) - 2 ** 63))
+        found = sample.select(F.count_distinct(drawn)).first()[0]
+        if 10 * found >= 9 * rows:
+            break
+        # Repeated values leave room for more.
+        share, sample = share * min(8, rows / max(found, 1)), df
+    return sample.dropDuplicates(key).sortWithinPartitions(*key)

@@ -65,7 +65,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], max_train
     """All columns of ``urls`` with host, path, rule, block_score and verdict (``block`` or ``allow``).
 
     The rules' verdicts are the labels: suffix statistics count all labelled addresses, and the trees learn from at
-    most about ``max_training_rows``. An address that no rule fits is blocked when its score is over a half. A null
+    most about ``max_training_rows`` different ones. An address that no rule fits is blocked when its score is over a half. A null
     address has an empty host and is scored like any other. When the labelled addresses all have one verdict, that
     is the verdict of the rest, and without labels they are allowed. Input columns with the names of new ones are replaced.
     """
@@ -88,7 +88,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], max_train
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
     if 0 < blocked < n:
-        training = store(assembled(bounded_sample(labelled, F.col("url"), max_training_rows)).select("features", "label"), "labelled")
+        training = store(assembled(bounded_sample(labelled, ["url"], max_training_rows)).select("features", "label"), "labelled")
         model: GBTClassificationModel = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(training)
         rows = model.transform(assembled(rows)).withColumn("block_score", vector_to_array("probability")[1])
     else:

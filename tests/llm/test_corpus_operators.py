@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civix.llm import decontaminate, exact_dedup, jobs, language, near_duplicates, packing, quality, token_files, tool_calls, url_filter, warc
-from civix.llm.shared import held_out
+from civix.llm.shared import bounded_sample, held_out
 
 WORDS = [f"word{i}" for i in range(60)]
 BASE = " ".join(WORDS)
@@ -166,6 +166,13 @@ def test_longest_rule_wins_and_all_urls_get_a_verdict(spark):
     assert rows[3].rule is None and rows[4].host == rows[5].path == "" and all(r.verdict in ("block", "allow") for r in rows.values())
 
 
+def test_samples_are_bounded_and_never_empty(spark):
+    assert 0 < bounded_sample(spark.range(5_000_000), ["id"], 4).count() < 20
+    # Made up for this test: one text a thousand times, and five others.
+    texts = spark.createDataFrame([("same",)] * 1000 + [(f"text {i}",) for i in range(5)], "text string")
+    assert bounded_sample(texts, ["text"], 10).count() == 6
+
+
 def test_language_of_held_out_documents(table):
     docs = table("documents")
     out = held_out(F.col("doc_id"))
