@@ -11,6 +11,7 @@ from civix.functions.session import work_dir
 from civix.llm.decontaminate import benchmark_matches
 from civix.llm.exact_dedup import exact_duplicates
 from civix.llm.language import identify_language, train_language_model
+from civix.llm.minhash import minhash_duplicates
 from civix.llm.near_duplicates import near_duplicates
 from civix.llm.packing import pack_documents
 from civix.llm.quality import GOOD, score_quality, train_quality_model
@@ -55,6 +56,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, sf_dir, "documents"), width=4, percent=85)
 
 
+def minhash_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles, and the document of each that is kept."""
+    return minhash_duplicates(_table(spark, sf_dir, "documents"), width=4, percent=80)
+
+
 def byte_lengths(docs: DataFrame) -> DataFrame:
     """(doc_id, length) in tokens of a byte-level model: the UTF-8 bytes of a text and one end token."""
     return docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("length"))
