@@ -15,6 +15,7 @@ from civix.llm.minhash import minhash_duplicates
 from civix.llm.near_duplicates import near_duplicates
 from civix.llm.packing import pack_documents
 from civix.llm.quality import GOOD, score_quality, train_quality_model
+from civix.llm.resampling import resample
 from civix.llm.shared import held_out
 from civix.llm.token_files import read_token_index, token_checksums, write_token_files
 from civix.llm.url_filter import judge_urls
@@ -71,6 +72,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(byte_lengths(_table(spark, sf_dir, "documents")))
 
 
+def resembling_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twentieth of all documents that resembles the benchmark's texts most, drawn by importance."""
+    return resample(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages as WARC files and report what the archives hold of each."""
     archive = work_dir(spark, "warc")
