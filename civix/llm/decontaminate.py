@@ -65,18 +65,25 @@ def _near_places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """
     distinct = F.array_distinct("terms")
     missing = F.floor(F.size(distinct) / WORDS_A_CHANGE).cast("int")
-    phrases = store(phrases.select("phrase", distinct.alias("terms"), "items", missing.alias("missing"), (F.size(distinct) - missing).alias("need"),
+    # Phrases of one item overlap, so their rare terms are looked for together first.
+    family = F.coalesce(F.array_min("items"), F.lit(""))
+    phrases = store(phrases.select("phrase", distinct.alias("terms"), "items", family.alias("family"), missing.alias("missing"), (F.size(distinct) - missing).alias("need"),
                                    (F.size("terms") + F.floor(F.size("terms") / WORDS_A_CHANGE)).cast("int").alias("n")), "near-phrases")
-    terms = phrases.select("phrase", "n", "missing", F.explode("terms").alias("term"))
+    terms = phrases.select("phrase", "family", "n", "missing", F.explode("terms").alias("term"))
     by_rarity = Window.partitionBy("phrase").orderBy(F.coalesce("postings", F.lit(0)), "term")
     rarest = store(terms.join(_frequency(texts, terms), "term", "left").withColumn("rank", F.row_number().over(by_rarity))
                    .where(F.col("rank") <= F.col("missing") + 2)
                    .withColumn("least", F.count(F.lit(1)).over(Window.partitionBy("phrase")) - F.col("missing"))
-                   .where("postings is not null").select("term", "phrase", "n", "least", F.expr("shiftleft(1L, rank - 1)").alias("bit")), "near-rarest")
+                   .where("postings is not null").select("term", "phrase", "family", "n", "least", F.expr("shiftleft(1L, rank - 1)").alias("bit")), "near-rarest")
+    families = store(rarest.groupBy("term", "family", "n").agg(F.min("least").alias("fewest"))
+                     .withColumn("fewest", F.min("fewest").over(Window.partitionBy("family", "n"))).withColumn("number", F.xxhash64("term")), "families")
     block = F.floor(F.col("at") / F.col("n")).cast("int")
     # A stretch that begins in one block of n words ends in the same or the next, so a term counts for its own and the one before.
-    places = (texts.select("text_key", F.posexplode("w").alias("at", "term")).join(broadcast_if_small(rarest), "term")
-              .select("text_key", "phrase", "least", "bit", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
+    stretches = (texts.select("text_key", F.posexplode("w").alias("at", "term")).join(broadcast_if_small(families), "term")
+                 .select("text_key", "family", "n", "fewest", "number", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
+                 .groupBy("text_key", "family", "n", "block", "fewest").agg(F.collect_set("number").alias("numbers")).where(F.size("numbers") >= F.col("fewest")))
+    places = (stretches.select("text_key", "family", "n", "block", F.explode("numbers").alias("number"))
+              .join(broadcast_if_small(rarest.withColumn("number", F.xxhash64("term"))), ["family", "n", "number"])
               .groupBy("text_key", "phrase", "block", "least").agg(F.bit_or("bit").alias("bits")).where(F.bit_count("bits") >= F.col("least")))
     return (places.join(broadcast_if_small(phrases), "phrase")
             .select("text_key", (F.col("block") * F.col("n")).alias("start"), "n", "terms", "need", "items"))

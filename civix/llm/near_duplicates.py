@@ -8,9 +8,9 @@ is taken block by block and only where it can matter:
    joined, and pairs whose sizes and places leave no room for the overlap they need are discarded.
 2. The overlaps of the remaining pairs are counted over all columns.
 
-A large group of copies would still give the square of its size in pairs. So each document is first compared with one
-pivot per shared shingle, and only pairs that are not yet in one component go on; a small sketch of each set tells most of those apart that differ in too many shingles. No link
-between components is missed.
+A large group of copies would still give the square of its size in pairs. So each document is first compared with a few
+pivots per shared shingle, and only pairs that are not yet in one component go on; a small sketch of each set tells most
+of those apart that differ in too many shingles. No link between components is missed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civix.llm.set_links import linked, shingle_sets, text_key
 from civix.llm.shared import HEAVY_SHARE, broadcast_if_small, match, store
 from civix.llm.shingles import shingle_set
 
@@ -69,7 +70,7 @@ def odd_sketch(found: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, set_key, n_shingles, prefix, sketch): a digest of each document's set, its rarest shingles and its odd sketch."""
+    """(doc_id, text_key, set_key, n_shingles, prefix, sketch): a digest of each document's set, its rarest shingles and its odd sketch."""
     frequency = docs.sparkSession.sparkContext.broadcast(_sketch(docs, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,7 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 keys, sizes, prefixes, sketches = [], [], [], []
-                for text in part.column(1):
+                for text in part.column(2):
                     found = shingle_set(text.as_py(), width)
                     least = -(-percent * len(found) // 100)  # a similar set shares at least so many
                     rare_first = np.lexsort((found, frequency.value[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]))
@@ -86,25 +87,33 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     prefixes.append(found[rare_first[:len(found) - least + 1]].view(np.int64))
                     sketches.append(odd_sketch(found))
                 lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, sketches)]
-                yield pa.record_batch([part.column(0), pa.array(keys), pa.array(sizes), *lists],
-                                      names=["doc_id", "set_key", "n_shingles", "prefix", "sketch"])
+                yield pa.record_batch([*part.columns[:2], pa.array(keys), pa.array(sizes), *lists],
+                                      names=["doc_id", "text_key", "set_key", "n_shingles", "prefix", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set_key binary, n_shingles long, prefix array<long>, sketch array<long>")
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text").mapInArrow(sign, "doc_id long, text_key long, set_key binary, n_shingles long, prefix array<long>, sketch array<long>")
 
 
 def _candidates(rows: DataFrame, percent: int, pivots: bool) -> DataFrame:
     """Pairs (a, b) of nodes in different components that share prefix shingles and may be similar enough.
 
-    ``rows`` is the incidence matrix of prefixes. With ``pivots``, each node meets only a few others per shingle.
+    ``rows`` is the incidence matrix of prefixes. With ``pivots``, each node meets only a few others per shingle: the one
+    that shares its shingles with most nodes, as the original of many copies does, and some at random. Without, at least
+    one of each pair lies outside the shingle's largest component.
     """
     other = rows.select("shingle", F.col("node").alias("other"), F.col("n").alias("m"), F.col("at").alias("place"), F.col("component").alias("theirs"),
-                        *([] if pivots else [F.col("sketch").alias("their_sketch")]))
+                        F.col("met") if pivots else F.col("sketch").alias("their_sketch"))
     if pivots:
         size_class = F.floor(F.log("m") / -np.log(percent / 100))
-        chosen = [F.min_by(F.struct("other", "m", "place", "theirs"), F.xxhash64("other", F.lit(i))) for i in range(PIVOTS)]
+        pivot = F.struct("other", "m", "place", "theirs")
+        chosen = [F.max_by(pivot, F.struct("met", "other")), *(F.min_by(pivot, F.xxhash64("other", F.lit(i))) for i in range(PIVOTS - 1))]
         other = (other.groupBy("shingle", size_class.alias("class")).agg(F.array_distinct(F.array(*chosen)).alias("p"))
                  .select("shingle", F.inline("p")))
-    apart = F.col("component") != F.col("theirs") if pivots else F.col("component") < F.col("theirs")
+        apart = F.col("component") != F.col("theirs")
+    else:
+        largest = (rows.groupBy("shingle", "component").count().groupBy("shingle")
+                   .agg(F.max_by("component", F.struct("count", "component")).alias("major")))
+        other = other.join(largest, "shingle").where("theirs != major")
+        apart = (F.col("component") != F.col("theirs")) & ((F.col("component") == F.col("major")) | (F.col("component") < F.col("theirs")))
     near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
     # The overlap that a similar pair of such sizes needs must fit behind its first common shingle.
     need = F.ceil(percent * (F.col("n") + F.col("m")) / F.lit(100 + percent))
@@ -115,32 +124,10 @@ def _candidates(rows: DataFrame, percent: int, pivots: bool) -> DataFrame:
     return rows.join(other, "shingle").where(apart & near).select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (a, b), those whose full sets overlap enough. ``sets`` names each set's node, key and a document."""
-    wanted = store(sets.join(broadcast_if_small(store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "nodes")), "node", "left_semi"), "wanted")
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                part = batch.slice(at, 100)
-                found = [shingle_set(t.as_py(), width).tobytes() for t in part.column(2)]
-                same = [k.as_py() == xxhash.xxh3_128_digest(f) for k, f in zip(part.column(1), found, strict=True)]
-                yield pa.record_batch([part.column(0), pa.array(found)], names=["node", "shingles"]).filter(pa.array(same))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                overlap = int((y[at] == x).sum())
-                linked.append(100 * overlap >= percent * (len(x) + len(y) - overlap))
-            yield pa.record_batch(batch.columns[:2], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    full = (docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("node", "set_key", "text")
-            .mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]))
-    left, right = [full.select(F.col("node").alias(k), F.col("shingles").alias(f"of_{k}")) for k in ("a", "b")]
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the stored ``pairs`` (a, b), those whose full sets overlap enough. ``nodes`` names each set's node and a source."""
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
+    return linked(pairs, shingle_sets(docs, nodes.join(broadcast_if_small(wanted), "node", "left_semi"), width), percent)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -172,13 +159,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = store(_signatures(docs, width, percent), "signatures")
     # Documents with one and the same set are one node, however many there are.
     nodes = store(signed.where("n_shingles > 0").groupBy("set_key")
-                  .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
+                  .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch"), F.count(F.lit(1)).alias("copies"))
                   .withColumn("node", F.monotonically_increasing_id()), "sets")
     incidence = nodes.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     shared = incidence.groupBy("shingle").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     rows = store(incidence.join(shared, "shingle"), "incidence")
+    rows = store(rows.join(rows.groupBy("node").agg(F.sum("copies").alias("met")), "node"), "incidence")
 
-    sets = nodes.select("node", "set_key", "doc_id")
+    sets = nodes.select("node", "source")
     pairs = store(_candidates(rows.withColumn("component", F.col("node")), percent, pivots=True), "pairs")
     links = _similar(pairs, sets, docs, width, percent)
     labels = components(store(links, "links")).withColumn("rows", F.lit(1))
