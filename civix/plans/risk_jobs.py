@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civix.functions.session import cut_lineage
 from civix.risk import features as fe
-from civix.risk import drift, matching, reports
+from civix.risk import drift, matching, reports, residents
 from civix.sources.tables import read_table
 
 AS_OF = dt.date(2023, 1, 1)
@@ -114,3 +114,17 @@ def feature_quantiles_approx(spark: SparkSession, source_dir: str, as_of: dt.dat
 def history_coverage_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and approximate distinct people per source and month."""
     return drift.history_coverage_approx(_table(spark, source_dir, "history"))
+
+
+def _identities(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [read_table(spark, source_dir, name) for name in ("registrations", "person", "address")]
+
+
+def match_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unmatched registrations with the people they most resemble, for a professional to decide."""
+    return residents.match_review_queue(*_identities(spark, source_dir))
+
+
+def resident_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One merged row per resident from the person table and the registrations of all other systems."""
+    return residents.resident_record(*_identities(spark, source_dir))

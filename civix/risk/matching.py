@@ -64,8 +64,10 @@ def _label(node_type: str, node_id) -> F.Column:
     return F.struct(F.lit(0 if node_type == "person" else 1).alias("t"), node_id.cast("long").alias("id"))
 
 
-def resident_clusters(registrations: DataFrame, person: DataFrame, address: DataFrame) -> DataFrame:
-    """Connected components of persons and records linked by matches and shared valid NINOs.
+def identity_labels(registrations: DataFrame, person: DataFrame, address: DataFrame) -> DataFrame:
+    """(node, label): every person and record, as (t, id) with t 0 or 1, and the smallest member of its component.
+
+    Persons and records are linked by matches and shared valid NINOs.
 
     Members sharing a NINO are joined to the smallest member of that NINO (a star,
     never all pairs). Components are then found by iterated minimum-label
@@ -106,7 +108,12 @@ def resident_clusters(registrations: DataFrame, person: DataFrame, address: Data
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels
         if changed == 0:
-            break
+            return labels
+
+
+def resident_clusters(registrations: DataFrame, person: DataFrame, address: DataFrame) -> DataFrame:
+    """Every person and record with its cluster, the component of ``identity_labels``, and the cluster's size."""
+    labels = identity_labels(registrations, person, address)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select(F.when(F.col("node.t") == 0, "person").otherwise("record").alias("node_type"),
