@@ -29,6 +29,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/civix/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` named and this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
