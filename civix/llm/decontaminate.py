@@ -58,35 +58,43 @@ def _exact_places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _near_places(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """(text_key, start, n, terms, need, items): stretches of n words, one of which may hold ``need`` terms of a phrase.
+    """(text_key, hits): texts with stretches of n words that hold all but a few terms of a phrase.
 
-    The stretches meant begin at ``start`` or at one of the n - 1 words after it. When at most m terms are missing, two
-    of the m + 2 rarest are there, so only stretches with two of them near each other are looked at.
+    When at most m terms are missing, two of the m + 2 rarest are there, so only stretches with two of them near each
+    other are compared in full.
     """
     distinct = F.array_distinct("terms")
     missing = F.floor(F.size(distinct) / WORDS_A_CHANGE).cast("int")
-    # Phrases of one item overlap, so their rare terms are looked for together first.
-    family = F.coalesce(F.array_min("items"), F.lit(""))
+    # Phrases of one item overlap, so their rare terms are looked for together, each as one bit of 64.
+    family = F.xxhash64(F.array_min("items"))
     phrases = store(phrases.select("phrase", distinct.alias("terms"), "items", family.alias("family"), missing.alias("missing"), (F.size(distinct) - missing).alias("need"),
                                    (F.size("terms") + F.floor(F.size("terms") / WORDS_A_CHANGE)).cast("int").alias("n")), "near-phrases")
     terms = phrases.select("phrase", "family", "n", "missing", F.explode("terms").alias("term"))
     by_rarity = Window.partitionBy("phrase").orderBy(F.coalesce("postings", F.lit(0)), "term")
-    rarest = store(terms.join(_frequency(texts, terms), "term", "left").withColumn("rank", F.row_number().over(by_rarity))
-                   .where(F.col("rank") <= F.col("missing") + 2)
-                   .withColumn("least", F.count(F.lit(1)).over(Window.partitionBy("phrase")) - F.col("missing"))
-                   .where("postings is not null").select("term", "phrase", "family", "n", "least", F.expr("shiftleft(1L, rank - 1)").alias("bit")), "near-rarest")
-    families = store(rarest.groupBy("term", "family", "n").agg(F.min("least").alias("fewest"))
-                     .withColumn("fewest", F.min("fewest").over(Window.partitionBy("family", "n"))).withColumn("number", F.xxhash64("term")), "families")
+    rarest = (terms.join(_frequency(texts, terms), "term", "left").withColumn("rank", F.row_number().over(by_rarity))
+              .where(F.col("rank") <= F.col("missing") + 2)
+              .withColumn("least", F.count(F.lit(1)).over(Window.partitionBy("phrase")) - F.col("missing"))
+              .where("postings is not null").select("term", "phrase", "family", "n", "least"))
+    number = F.dense_rank().over(Window.partitionBy("family", "n").orderBy("term")) - 1
+    rarest = store(rarest.withColumn("number", number).withColumn("bit", F.expr("shiftleft(1L, number % 64)")).drop("number"), "near-rarest")
+    # Terms of a phrase that share a bit can't be told apart, so one bit must do there.
+    least = F.when(F.bit_count(F.bit_or("bit")) == F.count(F.lit(1)), F.min("least")).otherwise(1)
+    masks = store(rarest.groupBy("phrase", "family", "n").agg(F.bit_or("bit").alias("mask"), least.alias("least")), "masks")
+    fewest = masks.groupBy("family", "n").agg(F.min("least").alias("fewest"))
+    families = store(rarest.select("term", "family", "n", "bit").distinct().join(fewest, ["family", "n"]), "families")
     block = F.floor(F.col("at") / F.col("n")).cast("int")
-    # A stretch that begins in one block of n words ends in the same or the next, so a term counts for its own and the one before.
-    stretches = (texts.select("text_key", F.posexplode("w").alias("at", "term")).join(broadcast_if_small(families), "term")
-                 .select("text_key", "family", "n", "fewest", "number", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
-                 .groupBy("text_key", "family", "n", "block", "fewest").agg(F.collect_set("number").alias("numbers")).where(F.size("numbers") >= F.col("fewest")))
-    places = (stretches.select("text_key", "family", "n", "block", F.explode("numbers").alias("number"))
-              .join(broadcast_if_small(rarest.withColumn("number", F.xxhash64("term"))), ["family", "n", "number"])
-              .groupBy("text_key", "phrase", "block", "least").agg(F.bit_or("bit").alias("bits")).where(F.bit_count("bits") >= F.col("least")))
-    return (places.join(broadcast_if_small(phrases), "phrase")
-            .select("text_key", (F.col("block") * F.col("n")).alias("start"), "n", "terms", "need", "items"))
+    # Each text is sent to one task once, where all its terms are counted. A stretch that begins in one block of n words
+    # ends in the same or the next, so a term counts for its own and the one before.
+    whole = texts.groupBy("text_key").agg(F.first("text").alias("text")).select("text_key", words(F.col("text")).alias("w"))
+    stretches = (whole.select("text_key", F.posexplode("w").alias("at", "term")).join(broadcast_if_small(families), "term")
+                 .select("text_key", "family", "n", "fewest", "bit", F.explode(F.array(block, block - 1)).alias("block")).where("block >= 0")
+                 .groupBy("text_key", "family", "n", "block", "fewest").agg(F.bit_or("bit").alias("bits")).where(F.bit_count("bits") >= F.col("fewest")))
+    places = (stretches.join(broadcast_if_small(masks), ["family", "n"]).where(F.bit_count(F.col("bits").bitwiseAND(F.col("mask"))) >= F.col("least"))
+              .select("text_key", "phrase", "block"))
+    # These stretches begin at ``start`` or at one of the n - 1 words after it.
+    place = F.struct((F.col("block") * F.col("n")).alias("start"), "n", "terms", "need", "items")
+    listed = places.join(broadcast_if_small(phrases), "phrase").groupBy("text_key").agg(F.collect_list(place).alias("places"))
+    return listed.join(whole, "text_key").select("text_key", _near_hits(F.col("places")).alias("hits")).where(F.size("hits") > 0)
 
 
 def _exact_hits(places: Column) -> Column:
@@ -107,14 +115,18 @@ def _near_hits(places: Column) -> Column:
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, near: bool) -> DataFrame:
     """(doc_id, n_words, hits): every document with the places (start, n, items) of benchmark phrases in it."""
     phrases = store(benchmark_phrases(benchmark, window), "phrases")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("w"))
-    places = (_near_places if near else _exact_places)(texts, phrases)
-    places = store(places.groupBy("text_key").agg(F.collect_list(F.struct(*places.columns[1:])).alias("places"), F.count(F.lit(1)).alias("size")), "places")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", words(F.col("text")).alias("w"))
+    if near:
+        places = _near_places(texts, phrases)
+    else:
+        places = _exact_places(texts, phrases)
+        places = places.groupBy("text_key").agg(F.collect_list(F.struct(*places.columns[1:])).alias("hits"))
+    places = store(places.withColumn("size", F.size("hits")), "places")
     # A text has a row of its own here, so the size of this table is the number of its places.
     few = (places.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_ROWS
     found = texts.join(F.broadcast(places) if few else places, "text_key", "left")
-    hits = (_near_hits if near else _exact_hits)(F.coalesce("places", F.array()))
-    return found.select("doc_id", F.size("w").cast("long").alias("n_words"), hits.alias("hits"))
+    hits = F.coalesce("hits", F.array())
+    return found.select("doc_id", F.size("w").cast("long").alias("n_words"), (hits if near else _exact_hits(hits)).alias("hits"))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, near: bool = False) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civix.functions.session import work_dir
+from civix.functions.session import remove_work_dir, work_dir
 
 #: A table of short rows is broadcast up to this many rows (some 50 MB); larger ones are shuffled.
 BROADCAST_ROWS = 500_000
@@ -14,16 +17,33 @@ BROADCAST_ROWS = 500_000
 HEAVY_SHARE = 1024
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+_scratch: list[list[str]] = []
+
+
+def store(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written table.
 
-    Later steps read the files, so they survive the loss of any executor and know the table's true size.
+    Later steps read the files, so they survive the loss of any executor and know the table's true size. Inside
+    ``scratch_tables``, only a ``lasting`` one outlives the block.
     """
     path = work_dir(df.sparkSession, name)
+    if _scratch and not lasting:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving, delete the tables that ``store`` has written inside, once nothing reads them any more."""
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            remove_work_dir(spark, path)
+
+
 def match(rows: DataFrame, table: DataFrame, on: list[str], how: str, copies: str, total: int) -> DataFrame:
     """Join ``rows`` to a stored ``table`` that has one row per key, whatever share of the rows one key holds.
 
