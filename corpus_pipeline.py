@@ -7,6 +7,8 @@ documents without an id can't be named in a decision and stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from civix.llm.jobs import byte_lengths
 from civix.llm.near_duplicates import near_duplicates
 from civix.llm.packing import pack_documents
 from civix.llm.quality import GOOD, score_quality, train_quality_model
-from civix.llm.shared import broadcast_if_small, held_out, store
+from civix.llm.shared import broadcast_if_small, held_out, scratch_tables, store
 
 
-def _keep(docs: DataFrame, decisions: DataFrame, keep: Column) -> DataFrame:
-    gone = store(decisions.groupBy("doc_id").agg(F.bool_or(keep).alias("stays")).where(~F.col("stays")).select("doc_id"), "rejected")
+def _keep(docs: DataFrame, decide: Callable[[], DataFrame], keep: Column) -> DataFrame:
+    with scratch_tables(docs.sparkSession):
+        decisions = decide().groupBy("doc_id").agg(F.bool_or(keep).alias("stays"))
+        gone = store(decisions.where(~F.col("stays")).select("doc_id"), "rejected", lasting=True)
     return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -33,7 +37,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts, and one row of a document that is repeated as it is."""
-    kept = _keep(docs, exact_duplicates(docs), F.col("kept"))
+    kept = _keep(docs, lambda: exact_duplicates(docs), F.col("kept"))
     repeated = store(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if not repeated.limit(1).count():
         return kept
@@ -44,13 +48,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, Jaccard similarity of at least 0.8."""
-    return _keep(docs, near_duplicates(docs, width=5, percent=80), F.col("doc_id") == F.col("component_id"))
+    return _keep(docs, lambda: near_duplicates(docs, width=5, percent=80), F.col("doc_id") == F.col("component_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item, not even with a few words changed."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _keep(docs, benchmark_matches(docs, benchmark, near=True), ~F.col("contaminated"))
+    return _keep(docs, lambda: benchmark_matches(docs, benchmark, near=True), ~F.col("contaminated"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
