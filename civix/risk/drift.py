@@ -42,7 +42,10 @@ def nearest_rank_edges(base_long: DataFrame, ps: tuple[float, ...] = DECILES) ->
 
 
 def drift_psi(base: DataFrame, curr: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
-    """PSI per feature on baseline decile bins plus a bin for missing values, and the null-share shift."""
+    """PSI per feature on baseline decile bins plus a bin for missing values, and the null-share shift.
+
+    If either side has no rows, the shift is null and the PSI compares the other side with equal shares.
+    """
     b_long, c_long = long_features(base, columns), long_features(curr, columns)
     edges = (nearest_rank_edges(b_long).groupBy("feature").agg(F.array_sort(F.collect_list("edge")).alias("edges")))
     feats = base.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
@@ -68,7 +71,7 @@ def drift_psi(base: DataFrame, curr: DataFrame, columns: tuple[str, ...] = FEATU
         "feature", "bin",
         ((F.col("cb") + 0.5) / (F.col("nb") + 0.5 * F.col("n_bins"))).alias("p"),
         ((F.col("cc") + 0.5) / (F.col("nc") + 0.5 * F.col("n_bins"))).alias("q"),
-        (F.col("null_c") / F.col("nc") - F.col("null_b") / F.col("nb")).alias("null_shift"))
+        (F.try_divide("null_c", "nc") - F.try_divide("null_b", "nb")).alias("null_shift"))
     return shares.groupBy("feature").agg(
         F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"),
         F.first("null_shift").alias("null_shift"))

@@ -19,7 +19,7 @@ from civix.functions import text
 from civix.operators import delivered_target
 from civix.operators.extract import person_extract_with_id
 from civix.operators.incremental import without_shared_upns
-from civix.risk import explain, feature_table, matching, models, residents
+from civix.risk import drift, explain, feature_table, matching, models, residents
 from civix.sources.parts import PartedTable
 from civix.sources.tables import read_sources, read_table
 
@@ -175,3 +175,10 @@ def test_resident_record_takes_the_first_known_value(spark, folder):
     found = residents.resident_record(registrations, person, address).select(
         "cluster_id", "in_person", "n_persons", "n_records", "first_name", "surname", "nino", "dob", "sex", "ethnicity", "lives_alone", "dob_conflict")
     assert collected(found) == sorted(want, key=repr)
+
+
+def test_drift_against_an_empty_month_has_no_null_shift(spark):
+    rows = spark.createDataFrame([(1.0,), (2.0,), (None,)], "x double")
+    for base, current in ((rows, rows.limit(0)), (rows.limit(0), rows)):
+        found = drift.drift_psi(base, current, ("x",)).first()
+        assert found.psi >= 0 and found.null_shift is None
