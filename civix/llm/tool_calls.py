@@ -19,7 +19,10 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
 
 
 def canonical_json(value: Any) -> str:
-    """JSON without white space, keys in UTF-16 order, whole numbers without a fraction. Raises ValueError on NaN."""
+    """JSON without white space, keys in UTF-16 order, whole numbers without a fraction.
+
+    Raises ValueError on NaN and on half a surrogate pair, which has no UTF-8 form.
+    """
     def plain(v: Any) -> Any:
         if isinstance(v, dict):
             return {k: plain(v[k]) for k in sorted(v, key=lambda k: k.encode("utf-16-be", "surrogatepass"))}
@@ -27,21 +30,27 @@ def canonical_json(value: Any) -> str:
             return [plain(x) for x in v]
         return int(v) if isinstance(v, float) and v.is_integer() and abs(v) < 1e21 else v
 
-    return json.dumps(plain(value), ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    text = json.dumps(plain(value), ensure_ascii=False, separators=(",", ":"), allow_nan=False)
+    text.encode()
+    return text
+
+
+def _has_type(value: Any, kind: str) -> bool:
+    if kind in ("number", "integer"):
+        return isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value == int(value))
+    return isinstance(value, _TYPES[kind])
 
 
 def fits_schema(value: Any, schema: dict) -> bool:
-    """Whether ``value`` fits a JSON schema of type, enum, properties, required, additionalProperties and items.
+    """Whether ``value`` fits a JSON schema of type (one or a list), enum, properties, required, additionalProperties and items.
 
     A reference to another call's result, ``{"$result": id}``, fits everywhere.
     """
     if isinstance(value, dict) and set(value) == {"$result"}:
         return True
-    kind = schema.get("type")
-    if kind in ("number", "integer"):
-        if isinstance(value, bool) or not isinstance(value, (int, float)) or kind == "integer" and value != int(value):
-            return False
-    elif kind and not isinstance(value, _TYPES[kind]):
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_has_type(value, kind) for kind in kinds):
         return False
     if "enum" in schema and value not in schema["enum"]:
         return False
@@ -63,14 +72,36 @@ def _references(value: Any) -> Iterator[str]:
             yield from _references(v)
 
 
+def dependency_order(needs: list[set[int]]) -> tuple[list[int], set[int]]:
+    """Order items so that each follows those it needs, and name the items on cycles.
+
+    Items whose cycles meet stay together, in their given order, behind everything else that they need.
+    """
+    group = list(range(len(needs)))
+    while True:
+        graph: dict[int, set[int]] = {g: set() for g in group}
+        for i, others in enumerate(needs):
+            graph[group[i]] |= {group[o] for o in others} - {group[i]}
+        try:
+            order = list(TopologicalSorter({g: sorted(others) for g, others in graph.items()}).static_order())
+            break
+        except CycleError as error:
+            joined = set(error.args[1])
+            group = [min(joined) if g in joined else g for g in group]
+    members: dict[int, list[int]] = {g: [] for g in order}
+    for i, g in enumerate(group):
+        members[g].append(i)
+    return [i for g in order for i in members[g]], {i for i, g in enumerate(group) if len(members[g]) > 1 or i in needs[i]}
+
+
 def ordered_calls(calls: list, schemas: dict[str, dict]) -> list[tuple[str | None, str | None, str, str]]:
     """One message's calls as (id, name, status, canonical JSON), each after the calls whose results it refers to.
 
-    Status is ``ok``, ``unknown_tool``, ``bad_json``, ``bad_arguments`` or ``cycle``. Calls of a cycle keep their
-    given order; arguments that are no JSON are written as the string they are.
+    Status is ``ok``, ``unknown_tool``, ``bad_json``, ``bad_arguments`` or ``cycle``. Calls on cycles stay together in
+    their given order. Arguments that are no JSON, or hold half a surrogate pair, are written as the string they are.
     """
-    rows, needs = [], {}
-    for i, call in enumerate(calls):
+    rows, references = [], []
+    for call in calls:
         status = "ok"
         try:
             arguments = json.loads(call["arguments"] or "{}")
@@ -82,15 +113,11 @@ def ordered_calls(calls: list, schemas: dict[str, dict]) -> list[tuple[str | Non
         elif status == "ok" and not fits_schema(arguments, schemas[call["name"]]):
             status = "bad_arguments"
         rows.append([call["id"], call["name"], status, canonical_json({"arguments": arguments, "id": call["id"], "name": call["name"]})])
-        needs[i] = set(_references(arguments))
+        references.append(set(_references(arguments)))
     at = {row[0]: i for i, row in reversed(list(enumerate(rows)))}
-    graph = {i: sorted(at[r] for r in refs if r in at) for i, refs in needs.items()}
-    try:
-        order = list(TopologicalSorter(graph).static_order())
-    except CycleError as error:
-        order = range(len(rows))
-        for i in set(error.args[1]):
-            rows[i][2] = "cycle"
+    order, on_cycles = dependency_order([{at[r] for r in found if r in at} for found in references])
+    for i in on_cycles:
+        rows[i][2] = "cycle"
     return [tuple(rows[i]) for i in order]
 
 

@@ -180,9 +180,10 @@ def test_language_of_held_out_documents(table):
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
 
 
-def test_language_of_texts_without_letters(docs):
-    found = {r.doc_id: r for r in language.identify_language(docs, language.train_language_model(docs)).collect()}
-    assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (5, 6, 7)) and found[1].lang_pred == "en"
+def test_language_of_texts_without_letters(spark, docs):
+    signs = spark.createDataFrame([(20, "\u00bd \u2461 \u2167 \u00b2")], "doc_id long, text string")
+    found = {r.doc_id: r for r in language.identify_language(docs.unionByName(signs, True), language.train_language_model(docs)).collect()}
+    assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (5, 6, 7, 20)) and found[1].lang_pred == "en"
 
 
 def test_quality_of_held_out_documents(table):
@@ -218,6 +219,36 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert found.where("call_id = 'a' and kind = 'call'").first().json == '{"arguments":{"x":1},"id":"a","name":"add"}'
 
 
+def test_tool_calls_with_half_a_character_and_optional_arguments(spark):
+    # Made up for this test: half an emoji, and an argument that may be null.
+    calls = [("a", "say", '{"x": "\\ud83d"}'), ("b", "say", '{"x": null}'), ("c", "say", '{"x": 1}'), ("d", "say", '{"x": "\\ud83d\\ude00"}')]
+    rows = [(1, 0, "assistant", None, calls, None)] * 2
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, tool_calls.MESSAGES).withColumn("name", F.lit("clash")),
+                                       {"say": {"properties": {"x": {"type": ["string", "null"]}}}}).where("kind = 'call'").collect()
+    assert len(found) == 8 and {(r.call_id, r.status) for r in found} == {("a", "bad_json"), ("b", "ok"), ("c", "bad_arguments"), ("d", "ok")}
+    assert {r.json for r in found if r.call_id == "a"} == {r'{"arguments":"{\"x\": \"\\ud83d\"}","id":"a","name":"say"}'}
+
+
+def test_calls_beside_cycles_keep_their_order():
+    # 0 needs 1; 2 and 3 need each other, as do 4 and 5; 6 needs itself; 7 needs 2 and is needed by 8.
+    order, on_cycles = tool_calls.dependency_order([{1}, set(), {3}, {2}, {5}, {4}, {6}, {2}, {7}])
+    assert on_cycles == {2, 3, 4, 5, 6} and sorted(order) == list(range(9))
+    assert order.index(1) < order.index(0) and order.index(2) + 1 == order.index(3) < order.index(7) < order.index(8)
+
+
+def test_dependency_order_equals_brute_force():
+    random = np.random.default_rng(3)
+    for _ in range(300):
+        n = int(random.integers(1, 8))
+        direct = random.random((n, n)) < 0.2
+        reach = direct.copy()
+        for k in range(n):
+            reach |= reach[:, [k]] & reach[[k], :]
+        order, on_cycles = tool_calls.dependency_order([set(np.flatnonzero(row).tolist()) for row in direct])
+        assert sorted(order) == list(range(n)) and on_cycles == set(np.flatnonzero(reach.diagonal()).tolist())
+        assert all(order.index(b) < order.index(a) for a in range(n) for b in range(n) if reach[a, b] and not reach[b, a])
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
