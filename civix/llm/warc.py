@@ -17,8 +17,11 @@ _LINE = "\r\n"
 _RECORD_END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-#: Captures in one archive file at most.
-CAPTURES_A_FILE = 50_000
+#: Bytes in one archive file at most, before compression; only a single larger capture exceeds them.
+ARCHIVE_BYTES = 128 << 20
+
+#: Captures of up to these sizes are written together, so that each file can hold a fixed number of them.
+CAPTURE_SIZES = (16 << 10, 256 << 10, 4 << 20, 64 << 20)
 
 RECORD = ("record_id string, record_type string, concurrent_to array<string>, target_uri string, payload_digest string, "
           "payload_bytes long, fields map<string,string>, payload binary")
@@ -36,22 +39,25 @@ def _record(head: dict[str, Column | str], block: Column) -> Column:
                     F.lit(_RECORD_END), block)
 
 
-def write_captures(pages: DataFrame, target: str, captured_at: str) -> None:
+def write_captures(pages: DataFrame, target: str, captured_at: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a request, a response or revisit, and a metadata record for every page (page_id, url, html) to ``target``.
 
     Of pages with equal payloads, the one with the largest page_id is a full response, and the others revisit it
     without storing the payload again; empty payloads are equal too. A null html is an empty payload, a null url an
     empty target address, and control characters or spaces in an address are written as %20. Pages repeated under
     the largest page_id are all full responses. Other columns are not written. ``captured_at`` is an ISO 8601 UTC time.
+
+    No file holds more than ``archive_bytes`` before compression, unless it is a single capture. To that end the
+    captures are written in one pass for each of the ``CAPTURE_SIZES`` that occurs.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("url"),
                          html.alias("html"), payload_digest(html).alias("digest"))
-    groups = store(pages.groupBy("digest").agg(F.max("page_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "payloads")
+    groups = store(pages.groupBy("digest").agg(F.max("page_id").alias("first_id"), F.max_by("url", "page_id").alias("first_url"), F.count(F.lit(1)).alias("copies")), "payloads")
     total = groups.agg(F.sum("copies")).first()[0] or 0
     again = F.col("page_id") < F.col("first_id")
     captures = (match(pages, groups.where("copies > 1"), ["digest"], "left", "copies", total)
-                .select("page_id", "url", "html", "digest", F.coalesce(again, F.lit(False)).alias("again"), "first_id",
+                .select("page_id", "url", "html", "digest", F.coalesce(again, F.lit(False)).alias("again"), "first_id", "first_url",
                         *[F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")).alias(k) for k in ("own", "asked", "noted")]))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_RECORD_END))
@@ -65,16 +71,25 @@ def write_captures(pages: DataFrame, target: str, captured_at: str) -> None:
     answer = {"WARC-Record-ID": F.col("own"), **shared, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
               "Content-Type": "application/http;msgtype=response"}
     response = F.when(F.col("again"), _record(
-        {"WARC-Type": "revisit", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", **answer}, http)
+        {"WARC-Type": "revisit", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+         "WARC-Refers-To-Target-URI": F.col("first_url"), "WARC-Refers-To-Date": captured_at, **answer}, http)
     ).otherwise(_record({"WARC-Type": "response", **answer}, F.concat(http, F.col("html"))))
     page = F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(_LINE)), F.lit(""))
     source = F.when(F.col("again"), F.concat(F.lit("refers-to-page: "), F.col("first_id").cast("string"), F.lit(_LINE))).otherwise("")
     metadata = _record({"WARC-Type": "metadata", "WARC-Record-ID": F.col("noted"), "WARC-Concurrent-To": F.col("own"), **shared,
                         "Content-Type": "application/warc-fields"}, F.concat(page, source))
-    # A record ends with two line breaks, so Spark's text writer, told to end its lines so, writes valid archives.
-    (captures.select(F.explode(F.array(request, response, metadata)).alias("value"))
-     .write.option("lineSep", _RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", 3 * CAPTURES_A_FILE)
-     .text(target))
+    stored = F.when(F.col("again"), 0).otherwise(F.octet_length("html"))
+    # Three records repeat the address up to seven times; their other headers take less than 2 KB.
+    size = stored + 7 * F.greatest(F.octet_length("url"), F.coalesce(F.octet_length("first_url"), F.lit(0))) + 2048
+    size_class = sum((F.when(size > limit, 1).otherwise(0) for limit in CAPTURE_SIZES), F.lit(0))
+    captures = captures.withColumn("size_class", size_class)
+    found = sorted(r.size_class for r in captures.select("size_class").distinct().collect()) or [0]
+    for at in found:
+        a_file = max(1, archive_bytes // CAPTURE_SIZES[at]) if at < len(CAPTURE_SIZES) else 1
+        # A record ends with two line breaks, so Spark's text writer, told to end its lines so, writes valid archives.
+        (captures.where(F.col("size_class") == at).select(F.explode(F.array(request, response, metadata)).alias("value"))
+         .write.mode("errorifexists" if at == found[0] else "append").option("lineSep", _RECORD_END).option("compression", "gzip")
+         .option("maxRecordsPerFile", 3 * a_file).text(target))
 
 
 class _Reader:
@@ -148,7 +163,10 @@ def parse_records(data: bytes, types: tuple[str, ...], with_payload: bool) -> It
 
 
 def read_records(spark: SparkSession, path: str, types: tuple[str, ...], with_payload: bool = True) -> DataFrame:
-    """Records of the named types from the archives in ``path``. A response's size and digest are taken from its payload."""
+    """Records of the named types from the archives in ``path``. A response's size and digest are taken from its payload.
+
+    One task reads one compressed file at a time, so archives from elsewhere must fit a task's memory, and 2 GB.
+    """
     kind = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("target_uri", pa.string()),
                       ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
 

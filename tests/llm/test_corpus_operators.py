@@ -106,6 +106,32 @@ def test_packing_keeps_every_token_and_fits(docs):
         at[r.sequence_id] = r.position + r.piece_length
 
 
+def _least_cost(lengths, permitted):
+    """The least total cost over every way to divide the pieces among sequences."""
+    best = {0: 0.0}
+    for chosen in range(1, 1 << len(lengths)):
+        first, part, costs = chosen & -chosen, chosen, []
+        while part:
+            size = sum(n for i, n in enumerate(lengths) if part >> i & 1)
+            if part & first and size <= max(permitted):
+                costs.append(best[chosen ^ part] + packing.sequence_cost(min(c for c in permitted if c >= size)))
+            part = (part - 1) & chosen
+        best[chosen] = min(costs)
+    return best[(1 << len(lengths)) - 1]
+
+
+def test_packing_opens_longer_sequences_where_they_are_cheaper():
+    permitted = (2_048, 4_096, 8_192)
+    # Two sequences of 4,096 cost less than six of 2,048 or one of 8,192.
+    assert packing.best_fit([1_200] * 6, permitted)[2] == [4_096, 4_096] and packing.best_fit([2_730] * 3, permitted)[2] == [8_192]
+    assert packing.best_fit([1_200], permitted)[2] == [2_048] and packing.best_fit([0, 0], permitted)[0] == [0, 0]
+    random, ratios = np.random.default_rng(5), []
+    for _ in range(60):
+        lengths = sorted(random.integers(1, 5_000, int(random.integers(1, 9))).tolist(), reverse=True)
+        ratios.append(sum(map(packing.sequence_cost, packing.best_fit(lengths, permitted)[2])) / _least_cost(lengths, permitted))
+    assert min(ratios) >= 1 - 1e-9 and np.mean(ratios) < 1.1, (np.mean(ratios), max(ratios))
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
     path, target = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), os.path.join(tempfile.mkdtemp(prefix="civix-tokens-"), "files")
     token_files.write_token_files(docs, target, path, end_id=1)
@@ -129,6 +155,24 @@ def test_archives_round_trip(spark):
     assert found[1].request.target_uri == "http://a.org/x?y"
 
 
+def test_archives_are_bounded_by_bytes(spark):
+    # Made up for this test: large pages, small ones, a repeated row, and columns named like the writer's own.
+    pages = [(i, f"http://a.org/{i}", f"{i} " * 50_000) for i in range(10, 22)] + [(i, "http://b.org", f"small {i}") for i in (1, 2, 2)]
+    target = os.path.join(tempfile.mkdtemp(prefix="civix-warc-"), "files")
+    df = spark.createDataFrame([(*p, "clash", "clash") for p in pages], "page_id long, url string, html string, digest string, size_class string")
+    warc.write_captures(df.coalesce(1), target, "2024-01-01T00:00:00Z", archive_bytes=1 << 20)
+    sizes = [len(gzip.open(os.path.join(target, f)).read()) for f in os.listdir(target) if f.endswith(".gz")]
+    assert len(sizes) >= 4 and max(sizes) <= 1 << 20
+    found = warc.assemble_captures(spark, target).select("page_id", F.col("response.payload").cast("string")).collect()
+    assert sorted(map(tuple, found)) == sorted((i, html) for i, _, html in pages)
+
+
+def test_archives_of_no_pages_are_empty(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="civix-warc-"), "files")
+    warc.write_captures(spark.createDataFrame([], "page_id long, url string, html string"), target, "2024-01-01T00:00:00Z")
+    assert warc.assemble_captures(spark, target).count() == 0
+
+
 def _archived(kind, own, block, *links):
     head = [f"WARC-Type: {kind}", f"WARC-Record-ID: {own}", *(f"WARC-Concurrent-To: {i}" for i in links), f"Content-Length: {len(block)}"]
     return "\r\n".join(["WARC/1.1", *head, "", block, "", ""]).encode()
