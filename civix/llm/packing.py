@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,19 +19,35 @@ def sequence_cost(length: int) -> float:
     return length * (1 + length / 32_768)
 
 
+def _fillable(free: int, counts: Counter[int], present: int) -> int:
+    """How much of ``free`` the remaining pieces fill when the longest that fits always goes first."""
+    filled = 0
+    while present := present & ((2 << free) - 1):
+        length = present.bit_length() - 1
+        taken = length * min(counts[length], free // length)
+        filled, free, present = filled + taken, free - taken, present ^ (1 << length)
+    return filled
+
+
 def best_fit(lengths: Sequence[int], permitted: Sequence[int]) -> tuple[list[int], list[int], list[int]]:
     """Pack ``lengths``, sorted from long to short. Returns each piece's bin and offset, and each bin's length.
 
     A piece goes to the open bin that it fills best. When none has room, a new bin opens, of the permitted length
-    that costs least for each token it can still receive. At the end every bin shrinks to the shortest permitted
+    that costs least for each token that the remaining pieces can really put into it. At the end every bin shrinks to the shortest permitted
     length that holds its contents.
     """
     permitted = sorted(permitted)
     costs = {c: sequence_cost(c) for c in permitted}
     bins_with: dict[int, list[int]] = {}  # free space -> bins
-    spaces, left = 0, sum(lengths)  # bit s of spaces: some bin has s free
+    spaces = 0  # bit s: some bin has s free
+    counts = Counter(n for n in lengths if n)
+    present = sum(1 << n for n in counts)  # bit n: a piece of length n remains
     size, used, bins, offsets = [], [], [], []
     for length in lengths:
+        if length:
+            counts[length] -= 1
+            if not counts[length]:
+                present ^= 1 << length
         fits = spaces >> length
         if fits:
             free = length + (fits & -fits).bit_length() - 1
@@ -38,14 +55,13 @@ def best_fit(lengths: Sequence[int], permitted: Sequence[int]) -> tuple[list[int
             if not bins_with[free]:
                 spaces ^= 1 << free
         else:
-            free = min((c for c in permitted if c >= length), key=lambda c: (costs[c] / max(1, min(c, left)), c))
+            free = min((c for c in permitted if c >= length), key=lambda c: (costs[c] / max(1, length + _fillable(c - length, counts, present)), c))
             at = len(size)
             size.append(free)
             used.append(0)
         bins.append(at)
         offsets.append(used[at])
         used[at] += length
-        left -= length
         rest = free - length
         bins_with.setdefault(rest, []).append(at)
         spaces |= 1 << rest
