@@ -14,10 +14,13 @@ from civix.llm.shared import bounded_sample, match, store
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 FEATURES = ["url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio", "entropy",
-            "parameters", "hyphens", "suffix_share", "site_share"]
+            "parameters", "hyphens", "suffix_share"]
 
-#: Labelled addresses that a suffix's share is smoothed with.
-SMOOTHING = 20
+#: Labelled sites that a suffix's share is smoothed with.
+SMOOTHING = 5
+
+#: Groups of sites; a site's suffix share comes from the other groups only.
+FOLDS = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -64,8 +67,9 @@ def _lexical(urls: DataFrame) -> DataFrame:
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], max_training_rows: int = 20_000) -> DataFrame:
     """All columns of ``urls`` with host, path, rule, block_score and verdict (``block`` or ``allow``).
 
-    The rules' verdicts are the labels: suffix statistics count all labelled addresses, and the trees learn from at
-    most about ``max_training_rows`` different ones. An address that no rule fits is blocked when its score is over a half. A null
+    The rules' verdicts are the labels. The trees learn from at most about ``max_training_rows`` different addresses.
+    A suffix's share of blocked sites counts every labelled site once, and leaves out the group of sites that the
+    address itself belongs to, so that no row is judged by its own label. An address that no rule fits is blocked when its score is over a half. A null
     address has an empty host and is scored like any other. When the labelled addresses all have one verdict, that
     is the verdict of the rest, and without labels they are allowed. Input columns with the names of new ones are replaced.
     """
@@ -74,14 +78,14 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str, str]], max_train
     rows = _lexical(rows)
     labelled = rows.where(F.col("ruled").isNotNull()).withColumn("label", (F.col("ruled") == "block").cast("double"))
     counts = store(rows.groupBy("suffix", "site").agg(F.count(F.lit(1)).alias("copies"), F.count("ruled").alias("n"), F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked")), "sites")
-    total, n, blocked = [x or 0 for x in counts.agg(F.sum("copies"), F.sum("n"), F.sum("blocked")).first()]
+    counts = counts.select("suffix", "site", "copies", F.try_divide("blocked", "n").alias("share"), F.pmod(F.xxhash64("site"), F.lit(FOLDS)).alias("fold"))
+    total, n, blocked = [x or 0 for x in counts.agg(F.sum("copies"), F.count("share"), F.sum("share")).first()]
     usual = blocked / n if n else 0.0
-
-    def smooth(block: Column, labels: Column) -> Column:
-        return (block + F.lit(SMOOTHING * usual)) / (labels + F.lit(SMOOTHING))
-
-    suffixes = counts.groupBy("suffix").agg(smooth(F.sum("blocked"), F.sum("n")).alias("suffix_share"), F.sum("copies").alias("suffix_copies"))
-    sites = store(counts.select("suffix", "site", "copies", smooth(F.col("blocked"), F.col("n")).alias("site_share")).join(suffixes, "suffix").drop("suffix_copies"), "shares")
+    folds = counts.groupBy("suffix", "fold").agg(F.count("share").alias("n"), F.coalesce(F.sum("share"), F.lit(0.0)).alias("blocked"))
+    whole = folds.groupBy("suffix").agg(F.sum("n").alias("all_n"), F.sum("blocked").alias("all_blocked"))
+    shares = folds.join(whole, "suffix").select("suffix", "fold", (
+        (F.col("all_blocked") - F.col("blocked") + F.lit(SMOOTHING * usual)) / (F.col("all_n") - F.col("n") + F.lit(SMOOTHING))).alias("suffix_share"))
+    sites = store(counts.join(shares, ["suffix", "fold"]).select("suffix", "site", "copies", "suffix_share"), "shares")
 
     def assembled(df: DataFrame) -> DataFrame:
         df = match(df, sites, ["suffix", "site"], "inner", "copies", total)

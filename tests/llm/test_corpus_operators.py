@@ -210,6 +210,18 @@ def test_longest_rule_wins_and_all_urls_get_a_verdict(spark):
     assert rows[3].rule is None and rows[4].host == rows[5].path == "" and all(r.verdict in ("block", "allow") for r in rows.values())
 
 
+def test_addresses_of_unseen_sites_are_judged_by_their_form(spark):
+    # Made up for this test: unwanted sites have digits and parameters in their addresses; half of all sites have a rule.
+    suffixes = ("com", "info", "dev")
+    sites = [(f"win{i * 7919}-cash.{suffixes[i % 3]}" if i % 2 else f"garden{chr(97 + i // 2)}.{suffixes[i % 3]}", i % 2) for i in range(48)]
+    urls = [(100 * i + k, f"http://{host}/{k * 7717}?a={k}&b={i}&c=3" if bad else f"http://{host}/notes/{'spring' * (k % 3)}/page")
+            for i, (host, bad) in enumerate(sites) for k in range(5)]
+    rules = [(host, "/", "block" if bad else "allow") for i, (host, bad) in enumerate(sites) if i % 4 < 2]
+    found = url_filter.judge_urls(spark.createDataFrame(urls * 2, "page_id long, url string"), rules).where("rule is null").collect()
+    right = sum((r.verdict == "block") == bool(r.page_id // 100 % 2) for r in found)
+    assert len(found) == 240 and right >= 0.95 * len(found)
+
+
 def test_samples_are_bounded_and_never_empty(spark):
     assert 0 < bounded_sample(spark.range(5_000_000), ["id"], 4).count() < 20
     # Made up for this test: one text a thousand times, and five others.
