@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes (spark, docs, folder of tables) and works on all documents that the one before it kept. All but the
-last return the columns of documents. A stage drops the rows of a doc_id only when it rejects every one of them;
-documents without an id can't be named in a decision and stay.
+last return the columns of documents. Decisions hold for rows, not for ids: documents without an id, and different
+texts under one id, are kept or dropped each by its own text.
 """
 
 from __future__ import annotations
@@ -12,20 +12,40 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civix.llm.decontaminate import benchmark_matches
+from civix.llm.decontaminate import benchmark_matches, words
 from civix.llm.exact_dedup import exact_duplicates
 from civix.llm.jobs import byte_lengths
 from civix.llm.near_duplicates import near_duplicates
 from civix.llm.packing import pack_documents
 from civix.llm.quality import GOOD, score_quality, train_quality_model
-from civix.llm.shared import broadcast_if_small, held_out, scratch_tables, store
+from civix.llm.shared import broadcast_if_small, held_out, match, scratch_tables, store
 
+#: Ids made for rows without one of their own start here.
+MADE_IDS = 1 << 62
 
-def _keep(docs: DataFrame, decide: Callable[[], DataFrame], keep: Column) -> DataFrame:
-    with scratch_tables(docs.sparkSession):
-        decisions = decide().groupBy("doc_id").agg(F.bool_or(keep).alias("stays"))
-        gone = store(decisions.where(~F.col("stays")).select("doc_id"), "rejected", lasting=True)
-    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
+#: Fewest words of a benchmark item that the benchmark stage looks for.
+ITEM_WORDS = 5
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, named, row): each document as ``row``, under an id that no row with another text has.
+
+    A doc_id that is null or repeated (``named`` is false) gives way to a number made from it and the text, above all
+    usual ids, so that a document with an id of its own is the one that stays of a group.
+    """
+    ids = docs.select("doc_id").where("doc_id is not null")
+    repeated = store(ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"), "repeated", lasting=True)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = match(rows, repeated, ["doc_id"], "left", "copies", docs.count())
+    named = F.col("doc_id").isNotNull() & F.col("copies").isNull()
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(MADE_IDS)
+    return rows.select(F.when(named, F.col("doc_id")).otherwise(made).alias("doc_id"), "text", named.alias("named"), "row")
+
+
+def _keep(rows: DataFrame, decide: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    with scratch_tables(rows.sparkSession):
+        gone = store(decide(rows.select("doc_id", "text")).where(~keep).select("doc_id").distinct(), "rejected", lasting=True)
+    return rows.join(broadcast_if_small(gone), "doc_id", "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,24 +57,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts, and one row of a document that is repeated as it is."""
-    kept = _keep(docs, lambda: exact_duplicates(docs), F.col("kept"))
-    repeated = store(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    if not repeated.limit(1).count():
-        return kept
-    repeated = broadcast_if_small(repeated)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    kept = _keep(_rows(docs), exact_duplicates, F.col("kept"))
+    once = kept.where(~F.col("named")).dropDuplicates(["doc_id"])
+    return kept.where("named").unionByName(once).select("row.*")
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, Jaccard similarity of at least 0.8."""
-    return _keep(docs, lambda: near_duplicates(docs, width=5, percent=80), F.col("doc_id") == F.col("component_id"))
+    return _keep(_rows(docs), lambda d: near_duplicates(d, width=5, percent=80), F.col("doc_id") == F.col("component_id")).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no passage of a benchmark item, not even with a few words changed."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _keep(docs, lambda: benchmark_matches(docs, benchmark, near=True), ~F.col("contaminated"))
+    """Documents that repeat no passage of a benchmark item, not even with a few words changed.
+
+    Items of fewer than ``ITEM_WORDS`` words are left out: such phrases stand in ordinary texts too.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.size(words(F.col("text"))) >= ITEM_WORDS)
+    return _keep(_rows(docs), lambda d: benchmark_matches(d, benchmark, near=True), ~F.col("contaminated")).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
