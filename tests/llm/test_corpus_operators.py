@@ -324,3 +324,22 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
     assert corpus_pipeline.distinct_texts(spark, docs.where("doc_id = 9").unionByName(docs.where("doc_id = 9")), folder).count() == 1
+
+
+def test_pipeline_decides_by_row_where_ids_are_missing_or_repeated(spark, tmp_path):
+    passage, near = " ".join(f"item{i}" for i in range(12)), BASE.replace("word59", "end")
+    spark.createDataFrame([(1, passage), (2, "text")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, BASE), (None, BASE), (3, BASE), (4, "clean text"), (4, f"see {passage}"), (None, f"and then there was {passage}"), (None, near), (5, "other text"), (5, "other text")]
+    docs = spark.createDataFrame([(i, t, "clash", "clash") for i, t in rows], "doc_id long, text string, copies string, row string")
+
+    def after(stage, docs):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        return kept, {(r.doc_id, r.text) for r in kept.collect()}
+
+    kept, found = after(corpus_pipeline.distinct_texts, docs)
+    assert found == set(rows) - {(None, BASE)} and kept.count() == len(found)
+    kept, found = after(corpus_pipeline.distinct_content, kept)
+    assert found == set(rows) - {(None, BASE), (None, near)}
+    assert after(corpus_pipeline.without_benchmarks, kept)[1] == {(3, BASE), (4, "clean text"), (5, "other text")}
+    assert all(stage(spark, docs.limit(0), str(tmp_path)).count() == 0 for _, stage in corpus_pipeline.STAGES[1:])
