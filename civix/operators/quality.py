@@ -117,6 +117,22 @@ def dq_note_hazards(case_notes: DataFrame) -> DataFrame:
         (F.length(c) > NOTE_MAX_LENGTH).alias("over_length"))
 
 
+def case_notes_redacted(case_notes: DataFrame) -> DataFrame:
+    """Per note row: the note with e-mail addresses as ``[email]`` and phone numbers as ``[phone]``, and their number.
+
+    Addresses go first, so digits inside one are not taken for a phone number. ``dq_note_hazards`` finds neither in the
+    result, and redacting it again changes nothing. A null note stays null.
+    """
+    # Both match what the patterns above do. An address starts where its run of characters does, or right after the one
+    # before, and nothing is given back, so that long runs of digits or letters take no longer than others.
+    email = F.lit(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}")
+    phone = F.lit(f"{PHONE_PATTERN}+")
+    without_email = F.regexp_replace("case_notes", email, F.lit("[email]"))
+    n_masked = F.regexp_count("case_notes", email) + F.regexp_count(without_email, phone)
+    return case_notes.select("person_id", F.regexp_replace(without_email, phone, F.lit("[phone]")).alias("case_notes"),
+                             F.coalesce(n_masked, F.lit(0)).cast("long").alias("n_masked"))
+
+
 # One or two letters, a digit, an optional letter or digit, then the inward digit and two letters.
 POSTCODE_UNSPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]?[0-9][A-Z]{2}\z"
 POSTCODE_SPACED = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}\z"

@@ -63,6 +63,11 @@ def dq_note_hazards(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.dq_note_hazards(read_table(spark, source_dir, "case_notes"))
 
 
+def case_notes_redacted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Case notes without e-mail addresses and phone numbers, for clients who keep personal details out of the export."""
+    return quality.case_notes_redacted(read_table(spark, source_dir, "case_notes"))
+
+
 def dq_postcode_format(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, unspaced or malformed postcodes."""
     return quality.dq_postcode_format(read_table(spark, source_dir, "address"))

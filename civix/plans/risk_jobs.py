@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civix.functions.session import cut_lineage
 from civix.risk import features as fe
-from civix.risk import drift, matching, reports, residents
+from civix.risk import demand, drift, matching, reports, residents, vulnerability
 from civix.sources.tables import read_table
 
 AS_OF = dt.date(2023, 1, 1)
@@ -128,3 +128,17 @@ def match_review_queue(spark: SparkSession, source_dir: str) -> DataFrame:
 def resident_record(spark: SparkSession, source_dir: str) -> DataFrame:
     """One merged row per resident from the person table and the registrations of all other systems."""
     return residents.resident_record(*_identities(spark, source_dir))
+
+
+def emergency_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emergency admissions, bed days, A&E visits and falls of older residents, by month and locality."""
+    return demand.emergency_demand(*[_table(spark, source_dir, name) for name in ("person", "history", "address", "areas")])
+
+
+def risk_vulnerability_features(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Wider model inputs per cohort resident, as known before the prediction date."""
+    registrations = _table(spark, source_dir, "registrations")
+    matches = matching.risk_person_match(registrations, _table(spark, source_dir, "person"), _table(spark, source_dir, "address"))
+    return vulnerability.vulnerability_features(
+        _panel(spark, source_dir, [as_of]), vulnerability.latest_frailty_score(_table(spark, source_dir, "history"), as_of),
+        vulnerability.living_alone(matches, registrations, as_of), risk_note_flags(spark, source_dir))

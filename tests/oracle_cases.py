@@ -16,6 +16,8 @@ CASES = {
     "dq_id_overlap": ("civix.plans.quality_jobs", "civix.operators"),
     "dq_duplicate_upn": ("civix.plans.quality_jobs", "civix.operators"),
     "dq_note_hazards": ("civix.plans.quality_jobs", "civix.operators"),
+    "case_notes_redacted": ("civix.plans.quality_jobs", "civix.operators"),
+    "emergency_demand": ("civix.plans.risk_jobs", "civix.risk"),
     "dq_postcode_format": ("civix.plans.quality_jobs", "civix.operators"),
     "dq_precision_loss": ("civix.plans.quality_jobs", "civix.operators"),
     "dq_type_hazards": ("civix.plans.quality_jobs", "civix.operators"),
