@@ -29,6 +29,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/civix/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder on shared storage that later sessions find under the same name.
+
+    Each session's checkpoints lie in a folder of their own, so this one lies beside them.
+    """
+    return f"{checkpoint_dir(spark).rsplit('/', 1)[0]}/civix/{name}"
+
+
 def remove_work_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``work_dir`` named and this run has written."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -9,6 +9,7 @@ run-log row. Every report is written under the run's output folder.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civix import spec
-from civix.functions.session import work_dir
+from civix.functions.session import lasting_dir, work_dir
 from civix.operators import delivery, extract, quality
 from civix.sources.constraints import source_constraints
 from civix.sources.load import load_sources, read_typed
@@ -100,9 +101,17 @@ def run_extract(spark: SparkSession, source_dir: str, out_dir: str, cfg: spec.Ex
     return {"path": path, "manifest": manifest, "fields": fields}
 
 
+def run_log_dir(spark: SparkSession, source_dir: str) -> str:
+    """Where ``extract_run`` keeps the log of all its runs over one folder of tables."""
+    return lasting_dir(spark, f"run-log-{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def extract_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly full extract for period 2024-06-30; returns the delivered file's numbered lines."""
+    """Monthly full extract for period 2024-06-30; returns the delivered file's numbered lines.
+
+    Running it again for the same tables and period replaces its row in the log that ``run_log_dir`` names.
+    """
     out = work_dir(spark, "extract_run")
     cfg = spec.ExtractConfig(period=dt.date(2024, 6, 30))
-    result = run_extract(spark, source_dir, out, cfg, run_id=f"{cfg.period:%Y%m%d}", log_dir=f"{out}/run_log")
+    result = run_extract(spark, source_dir, out, cfg, run_id=f"{cfg.period:%Y%m%d}", log_dir=run_log_dir(spark, source_dir))
     return delivery.read_delivered_lines(spark, result["path"])

@@ -7,6 +7,9 @@ the batch is validated, and the delivered snapshot is upserted on (UPN, period)
 into a new batch-numbered snapshot. Structured Streaming commits the batch's
 offsets only after ``foreachBatch`` returns, so a failed batch is replayed from
 the last checkpoint and, being idempotent, gives the same snapshot.
+
+Whether a UPN is shared can change without a change to the person who already had
+it. Their row then leaves the target, and comes back once the UPN is theirs alone.
 """
 
 from __future__ import annotations
@@ -65,15 +68,21 @@ class IncrementalExtract:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        people = cut_lineage(changes.select("person_id").distinct())
+        schema = self.target_schema(spark)
+        shared = self.shared.select("upn", F.lit(self.period).alias("period"))
+        before = snapshots.latest_before(spark, f"{self.target_dir}/target", schema, batch_id)
+        held_back = (snapshots.all_before(spark, f"{self.target_dir}/quarantine", schema, batch_id, prefix="batch-")
+                     .unionByName(before.join(shared, ["upn", "period"], "left_semi").select(*TARGET_COLUMNS))
+                     .where(F.col("period") == F.lit(self.period)))
+        # People held back earlier are looked at again with those who changed.
+        people = cut_lineage(changes.select("person_id").unionByName(held_back.select("person_id")).distinct())
         extracted = person_extract_with_id(restrict_to(self.src, people)).withColumn("period", F.lit(self.period))
         quarantined = extracted.join(self.shared, "upn", "left_semi")
         good = cut_lineage(extracted.join(self.shared, "upn", "left_anti"))
         validate_batch(good)
         snapshots.write_batch(quarantined.select(*TARGET_COLUMNS), f"{self.target_dir}/quarantine", batch_id,
                               prefix="batch-")
-        previous = snapshots.latest_before(spark, f"{self.target_dir}/target", self.target_schema(spark), batch_id)
-        snapshots.write_batch(upsert_people(previous, people, good, self.period), f"{self.target_dir}/target", batch_id)
+        snapshots.write_batch(upsert_people(before, people, good, self.period), f"{self.target_dir}/target", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The newest committed target snapshot."""

@@ -42,6 +42,12 @@ def latest_before(spark: SparkSession, base: str, schema: T.StructType, batch_id
     return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{prefix}{done[-1]}")
 
 
+def all_before(spark: SparkSession, base: str, schema: T.StructType, batch_id: int, prefix: str) -> DataFrame:
+    """The rows of every complete batch folder numbered below ``batch_id``; empty when none."""
+    done = [f"{base.rstrip('/')}/{prefix}{b}" for b in committed_batches(spark, base, prefix) if b < batch_id]
+    return spark.read.schema(schema).parquet(*done) if done else spark.createDataFrame([], schema)
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, prefix: str = "snapshot-") -> str:
     """Write one batch's snapshot folder (replacing a partial or earlier attempt of the same batch)."""
     path = f"{base.rstrip('/')}/{prefix}{batch_id}"
