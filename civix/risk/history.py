@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civix.functions.time import ntz
 from civix.functions import text
-from civix.risk.features import ESCALATION_CODES, KNOWN_KINDS, LABEL_HORIZON_MONTHS, cohort
+from civix.risk.features import COHORT_AGE, ESCALATION_CODES, KNOWN_KINDS, LABEL_HORIZON_MONTHS, age_at
 
 HISTORY_ISSUES = ("orphan_person", "unknown_kind", "nonstandard_kind", "repeated_event", "late_recorded",
                   "negative_stay", "excess_care_hours", "null_code")
@@ -61,6 +61,8 @@ def history_late_reprocess(history: DataFrame, person: DataFrame, as_of_dates: S
     months = F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))
     hit = (late.where(lo <= hi).select("person_id", F.explode(months).alias("as_of"))
            .where(F.col("as_of").isin(*as_of_dates)).distinct())
-    members = cohort(person, as_of_dates)
-    return (hit.join(members.select("person_id", "as_of"), ["person_id", "as_of"], "left_semi")
-            .select("person_id", "as_of", F.lit(1).alias("label")))
+    # Age is judged on the months found. The cohort of all dates has many times the rows of person, which the planner
+    # does not foresee, so it would be broadcast; the hint keeps person itself distributed at any size.
+    born = person.select(F.col("person_id").alias("__id"), "dob").hint("merge")
+    member = (F.col("person_id") == F.col("__id")) & (age_at(F.col("dob"), F.col("as_of")) >= COHORT_AGE)
+    return hit.join(born, member, "left_semi").select("person_id", "as_of", F.lit(1).alias("label"))

@@ -14,6 +14,7 @@ from civix.functions.ordering import with_group_running_sums, with_row_number, w
 from civix.plans.model_jobs import monthly_split, score_month
 from civix.risk import drift, matching, metrics, models, reports
 from civix.risk import features as fe
+from civix.risk import history as hist
 from civix.sources.tables import read_table
 
 AS_OF = dt.date(2023, 1, 1)
@@ -342,3 +343,13 @@ def test_latest_known_ethnicity_of_linked_records(spark):
     matches = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3), (7, None), (8, 4)], "record_id long, person_id long")
     got = {r.person_id: r.ethnicity for r in matching.known_ethnicity(matches, registrations).collect()}
     assert got == {1: "B", 2: "D", 4: "A"}
+
+
+def test_late_outcomes_never_broadcast_the_cohort(spark):
+    # Made-up events: an outcome recorded late for a person of 65 from 2023-06-15 on, and for one who is younger.
+    late = dt.datetime(2024, 1, 2)
+    history = spark.createDataFrame([(i, i, dt.datetime(2023, 8, 5), late, "fall", None, None, "gp") for i in (1, 2)], spec.HISTORY_SCHEMA)
+    person = spark.createDataFrame([(1, dt.datetime(1958, 6, 15)), (2, dt.datetime(1990, 1, 1))], "person_id bigint, dob timestamp_ntz")
+    got = hist.history_late_reprocess(history, person, fe.month_starts(dt.date(2021, 1, 1), dt.date(2023, 12, 1)), dt.datetime(2024, 1, 1))
+    assert sorted(map(tuple, got.collect())) == [(1, dt.date(2023, 7, 1), 1), (1, dt.date(2023, 8, 1), 1)]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
