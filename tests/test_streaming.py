@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civix import spec
+from civix.plans import stream_jobs
 from civix.sources.tables import read_sources, read_table
 from civix.streaming.history_ingest import HistoryIngest, run_history_ingest
 from civix.streaming.incremental_extract import IncrementalExtract, run_incremental_extract
@@ -97,3 +98,12 @@ def test_history_quarantine_reasons(spark):
     q = spark.read.parquet(f"{base}/quarantine").where("batch_id = 0").select("event_id", "reason").collect()
     assert sorted((r.event_id, r.reason) for r in q) == [
         (2, "unknown_person"), (3, "unknown_kind"), (4, "recorded_before_event")]
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
+    whole, split = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for name in ("person", "address", "arrears", "case_notes", "dependents", "changes", "history"):
+        read_table(spark, whole, name).repartition(3).write.parquet(f"{split}/{name}.parquet")
+    for job in (stream_jobs.history_stream_ingest, stream_jobs.incremental_extract_run):
+        expected = rows_of(job(spark, whole))
+        assert expected and rows_of(job(spark, split)) == expected
