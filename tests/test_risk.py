@@ -353,3 +353,24 @@ def test_late_outcomes_never_broadcast_the_cohort(spark):
     got = hist.history_late_reprocess(history, person, fe.month_starts(dt.date(2021, 1, 1), dt.date(2023, 12, 1)), dt.datetime(2024, 1, 1))
     assert sorted(map(tuple, got.collect())) == [(1, dt.date(2023, 7, 1), 1), (1, dt.date(2023, 8, 1), 1)]
     assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitions_of_the_panel_follow_the_events(spark, data_root, monkeypatch):
+    t = _tables(spark, data_root, "sf0.001")
+    dates = [dt.date(2022, 12, 1), AS_OF]
+    expected = sorted(map(str, _panel(t, dates).collect()))
+    monkeypatch.setattr(fe, "EVENTS_PER_TASK", 100)
+    n = fe.tasks_for(t["history"])
+    assert n >= t["history"].count() / 100
+    assert fe.clean_events(t["history"]).rdd.getNumPartitions() == n
+    assert sorted(map(str, _panel(t, dates).collect())) == expected
+
+
+def test_medicines_over_more_dates_than_one_long_flags(spark, data_root):
+    t = _tables(spark, data_root, "sf0.001")
+    dates = fe.month_starts(dt.date(2019, 1, 1), dt.date(2024, 12, 1))
+    columns = ["person_id", "n_medications_12m", "acb_score"]
+    every = _panel(t, dates)
+    for d in (dates[0], dates[62], dates[63], dates[-1]):
+        one = _panel(t, [d]).select(columns).collect()
+        assert sorted(every.where(F.col("as_of") == F.lit(d)).select(columns).collect()) == sorted(one)
