@@ -374,3 +374,12 @@ def test_medicines_over_more_dates_than_one_long_flags(spark, data_root):
     for d in (dates[0], dates[62], dates[63], dates[-1]):
         one = _panel(t, [d]).select(columns).collect()
         assert sorted(every.where(F.col("as_of") == F.lit(d)).select(columns).collect()) == sorted(one)
+
+
+def test_a_month_takes_effect_at_the_next_date_by_one_lookup(spark):
+    dates = [d for d in fe.month_starts(dt.date(2020, 3, 1), dt.date(2024, 1, 1)) if d != dt.date(2022, 5, 1)]
+    months = fe.month_starts(dt.date(2019, 12, 1), dt.date(2024, 3, 1))
+    found = fe._date_from(F.col("month"), dates)
+    rows = spark.createDataFrame([(m,) for m in [*months, None]], "month date").select("month", found.alias("date")).collect()
+    assert {r.month: r.date for r in rows} == {m: min((d for d in dates if d >= m), default=None) for m in months} | {None: None}
+    assert str(found).count("WHEN") == str(fe._date_from(F.col("month"), dates[:1])).count("WHEN")
