@@ -366,6 +366,12 @@ def test_partitions_of_the_panel_follow_the_events(spark, data_root, monkeypatch
     assert sorted(map(str, _panel(t, dates).collect())) == expected
 
 
+def test_events_are_counted_in_as_many_tasks_as_asked(spark, data_root):
+    events = fe.clean_events(_tables(spark, data_root)["history"])
+    n = int(spark.conf.get("spark.sql.shuffle.partitions")) + 15
+    assert fe._event_deltas(events, n).rdd.getNumPartitions() == n
+
+
 def test_medicines_over_more_dates_than_one_long_flags(spark, data_root):
     t = _tables(spark, data_root, "sf0.001")
     dates = fe.month_starts(dt.date(2019, 1, 1), dt.date(2024, 12, 1))
